@@ -53,6 +53,7 @@ class SyncPlan:
         initial_rules: DataFrame | None = None,
         existing_tables: DataFrame | None = None,
         initial_cells: DataFrame | None = None,
+        seed_batch: int = 0,
         config: SyncConfig = DEFAULT_CONFIG,
     ):
         if "batch" not in records.columns:
@@ -62,6 +63,7 @@ class SyncPlan:
         self.initial_rules = initial_rules
         self.existing_tables = existing_tables
         self.initial_cells = initial_cells
+        self.seed_batch = seed_batch
         self.config = config
 
     def _parse(self, records: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ class SyncPlan:
         )
         if self.seed_rules is None:
             return feed
-        return seed_rule_events(self.seed_rules, batch=0).unionByName(feed)
+        return seed_rule_events(self.seed_rules, batch=self.seed_batch).unionByName(feed)
 
     @cached_property
     def rule_log(self) -> RuleLog:
@@ -146,13 +148,17 @@ class SyncPlan:
             cells = cells.unionByName(start)
         return fold(cells, deletes)
 
+    def deleted_rows(self) -> DataFrame:
+        """Rows with a surviving written delete: sink_table, row_key."""
+        return self.written.where(F.col("survives") & (F.col("action") == DELETE)).select("sink_table", "row_key")
+
     def tables(self) -> DataFrame:
         """Sink tables that exist at the end (column sink_table)."""
         return self.rule_log.tables_at_end()
 
     def rejects(self) -> DataFrame:
         """Every record position the sync neither applies as a rule change
-        nor writes, with the first reason: partition, offset, batch, reason."""
+        nor writes, with the first reason: topic, partition, offset, batch, reason."""
         keys = E.distinct_records(
             self.parsed.select("topic", "partition", "offset", "batch", "parsed", "database", "type", "n_data",
                                "table_name")
@@ -179,7 +185,9 @@ class SyncPlan:
             .when(F.col("_routed").isNull(), F.lit("no_rule"))
             .otherwise(F.col("_route_reason"))
         )
-        return joined.select("partition", "offset", "batch", reason.alias("reason")).where(F.col("reason").isNotNull())
+        return joined.select("topic", "partition", "offset", "batch", reason.alias("reason")).where(
+            F.col("reason").isNotNull()
+        )
 
 
 def order_columns() -> list[str]:
