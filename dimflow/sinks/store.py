@@ -60,6 +60,8 @@ class DimensionStore:
         self.root = root.rstrip("/")
         self.namespace = namespace or f"dim_{uuid.uuid4().hex[:10]}"
         self.control = f"{self.namespace}_state"
+        # Overwrites replace only the batch partitions they write.
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(self.namespace)} LOCATION '{self.root}/{self.namespace}'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(self.control)} LOCATION '{self.root}/{self.control}'")
         spark.sql(
@@ -75,8 +77,17 @@ class DimensionStore:
     def qualified(self, name: str) -> str:
         return f"{_q(self.namespace)}.{_q(name)}"
 
+    def _overwrite_partition(self, table: str, batch: int, rows: DataFrame, columns: list[str]) -> None:
+        """Replace partition ``batch`` of ``table`` with ``rows``; other batches stay.
+
+        Relies on dynamic partition overwrite, which the store turns on for
+        its session: only partitions present in ``rows`` are replaced.
+        """
+        out = rows.select(*columns, F.lit(int(batch)).cast("long").alias("batch"))
+        out.write.insertInto(table, overwrite=True)
+
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
     def tables(self) -> list[str]:
         return sorted(t.name for t in self.spark.catalog.listTables(self.namespace))
@@ -117,10 +128,9 @@ class DimensionStore:
             touched = [r.sink_table for r in delta.select("sink_table").distinct().collect()]
 
             def write(name: str) -> None:
-                part = delta.where(F.col("sink_table") == name).select(
-                    "row_key", "family", "qualifier", "value", "deleted", F.lit(batch).cast("long").alias("batch")
-                )
-                part.write.option("partitionOverwriteMode", "dynamic").insertInto(self.qualified(name), overwrite=True)
+                part = delta.where(F.col("sink_table") == name)
+                self._overwrite_partition(self.qualified(name), batch, part,
+                                          ["row_key", "family", "qualifier", "value", "deleted"])
 
             # Tables are independent, so their writes run as concurrent jobs.
             with ThreadPoolExecutor(max_workers=max(1, min(8, len(touched)))) as pool:
@@ -170,13 +180,12 @@ class DimensionStore:
             "kind string, source_table string, sink_table string, columns array<string>, "
             "families array<string>, sink_row_key string",
         )
-        rows = rule_rows.unionByName(table_rows).unionByName(commit).withColumn("batch", F.lit(batch).cast("long"))
+        rows = rule_rows.unionByName(table_rows).unionByName(commit)
         # The new state is usually derived from the previous one; cut that
         # lineage so the write does not read the table it overwrites.
         rows = materialize(rows.coalesce(1))
-        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(
-            f"{_q(self.control)}.state", overwrite=True
-        )
+        self._overwrite_partition(f"{_q(self.control)}.state", batch, rows,
+                                  ["kind", "source_table", "sink_table", "columns", "families", "sink_row_key"])
 
     def load_state(self, before: int | None = None) -> StoreState | None:
         """State committed by the last batch before ``before`` (any, if None)."""
@@ -196,9 +205,8 @@ class DimensionStore:
 
     def quarantine(self, batch: int, rejects: DataFrame) -> None:
         """Keep the batch's rejected records with their reason."""
-        rejects.select("topic", "partition", "offset", "reason", F.lit(batch).cast("long").alias("batch")).write.option(
-            "partitionOverwriteMode", "dynamic"
-        ).insertInto(f"{_q(self.control)}.quarantine", overwrite=True)
+        self._overwrite_partition(f"{_q(self.control)}.quarantine", batch, rejects,
+                                  ["topic", "partition", "offset", "reason"])
 
     def quarantined(self) -> DataFrame:
         return self.spark.table(f"{_q(self.control)}.quarantine")
