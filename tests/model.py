@@ -97,6 +97,17 @@ def admitted(doc):
             and data is not None and len(data) > 0)
 
 
+def admission_reason(doc):
+    if doc is None:
+        return "malformed"
+    db = doc.get("database")
+    if not (isinstance(db, str) and db in ADMITTED_DB):
+        return "database"
+    if doc.get("type") in ("bootstrap-start", "bootstrap-complete"):
+        return "marker"
+    return "empty_data"
+
+
 def rule_of(data):
     out = {}
     for snake, camel in FIELDS:
@@ -121,6 +132,8 @@ class Model:
         self.actions = []
         self.rule_rejects = []
         self.route_rejects = []
+        self.written = []  # (position, sink, row_key, action, cells written)
+        self.reasons = {}  # position -> first reason a record is not applied
 
     def apply_rule(self, kind, rule, pos=None):
         src, sink = rule["source_table"], rule["sink_table"]
@@ -144,6 +157,8 @@ class Model:
             reason = None
         if reason:
             self.rule_rejects.append((pos, reason))
+            if pos is not None:
+                self.reasons[pos] = "bad_rule"
             return False
         if kind in ("delete", "update"):
             self.actions.append(("drop", sink, None, "dropped" if sink in self.tables else "missing"))
@@ -160,7 +175,11 @@ class Model:
 
     def apply_data(self, doc, pos=None):
         table = s(doc.get("table"))
-        if table is None or table not in self.rules:
+        if table is None:
+            self.reasons[pos] = "no_table"
+            return
+        if table not in self.rules:
+            self.reasons[pos] = "no_rule"
             return
         rule = self.rules[table]
         data = data_of(doc)
@@ -169,23 +188,29 @@ class Model:
             key = None
         if key is None:
             self.route_rejects.append((pos, "no_row_key"))
+            self.reasons[pos] = "no_row_key"
             return
         sink = rule["sink_table"]
         if sink not in self.tables:
             self.route_rejects.append((pos, "missing_sink"))
+            self.reasons[pos] = "missing_sink"
             return
         store = self.tables[sink]
         if doc.get("type") == "delete":
+            self.written.append((pos, sink, key, "delete", {}))
             store.pop(key, None)
             return
         row = store.setdefault(key, {})
         fam = rule["families"][0]
+        wrote = {}
         for q, v in data.items():
             if self.project and q not in rule["columns"]:
                 continue
             text = cell(v)
             if text is not None:
                 row[(fam, q)] = text
+                wrote[(fam, q)] = text
+        self.written.append((pos, sink, key, "upsert", wrote))
         if not row:
             store.pop(key, None)
 
@@ -200,6 +225,8 @@ class Model:
             doc = parse(v)
             if admitted(doc):
                 docs.append(((p, o), doc))
+            else:
+                self.reasons[(p, o)] = admission_reason(doc)
         for pos, doc in docs:
             if doc.get("table") == RULE_TABLE:
                 self.apply_rule(s(doc.get("type")), rule_of(data_of(doc)), pos)
@@ -214,6 +241,16 @@ class Model:
                     "sink_row_key": row["sink_row_key"]}
             self.apply_rule("bootstrap-insert", rule, None)
 
+    def load(self, rules, tables):
+        """Start from rules in force and tables with cells: rules are rule
+        dicts; tables map sink -> list of (row_key, family, qualifier, value)."""
+        for rule in rules:
+            self.rules[rule["source_table"]] = rule
+        for sink, cells in tables.items():
+            store = self.tables.setdefault(sink, {})
+            for key, fam, q, v in cells:
+                store.setdefault(key, {})[(fam, q)] = v
+
     def cells(self):
         return sorted(
             (sink, key, fam, q, v)
