@@ -1,0 +1,126 @@
+"""Tables derived from a small, settled rule log, built on the driver.
+
+Rule changes are a control stream: a few rows per configuration edit. When
+the checked changes are held as a local relation, the actions, versions and
+per-batch rule and table timelines are derived here in plain Python and
+handed back as local relations, which saves a Spark job per table on every
+micro-batch. :class:`dimflow.operators.rules.RuleLog` uses these functions
+below its row limit and Spark windows above it; both give the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import types as T
+
+from dimflow.config import BOOTSTRAP_INSERT, DELETE
+
+ACTIONS_SCHEMA = T.StructType([
+    T.StructField("batch", T.LongType()), T.StructField("stage", T.IntegerType()),
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("step", T.IntegerType()), T.StructField("action", T.StringType()),
+    T.StructField("sink_table", T.StringType()), T.StructField("families", T.StringType()),
+    T.StructField("effect", T.StringType()), T.StructField("action_seq", T.IntegerType()),
+])
+VERSIONS_SCHEMA = T.StructType([
+    T.StructField("batch", T.LongType()), T.StructField("stage", T.IntegerType()),
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("type", T.StringType()), T.StructField("source_table", T.StringType()),
+    T.StructField("sink_table", T.StringType()), T.StructField("columns", T.ArrayType(T.StringType())),
+    T.StructField("families", T.ArrayType(T.StringType())), T.StructField("sink_row_key", T.StringType()),
+    T.StructField("next_type", T.StringType()), T.StructField("next_batch", T.LongType()),
+    T.StructField("next_stage", T.IntegerType()), T.StructField("next_partition", T.IntegerType()),
+    T.StructField("next_offset", T.LongType()),
+])
+RULES_BY_BATCH_SCHEMA = T.StructType([
+    T.StructField("source_table", T.StringType()), T.StructField("from_batch", T.LongType()),
+    T.StructField("to_batch", T.LongType()), T.StructField("is_rule", T.BooleanType()),
+    T.StructField("sink_table", T.StringType()), T.StructField("columns", T.ArrayType(T.StringType())),
+    T.StructField("families", T.ArrayType(T.StringType())), T.StructField("sink_row_key", T.StringType()),
+])
+TABLES_BY_BATCH_SCHEMA = T.StructType([
+    T.StructField("sink_table", T.StringType()), T.StructField("from_batch", T.LongType()),
+    T.StructField("to_batch", T.LongType()), T.StructField("exists", T.BooleanType()),
+    T.StructField("last_drop_batch", T.LongType()),
+])
+
+
+def _order(r) -> tuple:
+    p = r["partition"]
+    return (r["batch"], r["stage"], -1 if p is None else p, r["offset"])
+
+
+def actions(checked: list[dict]) -> list[tuple]:
+    out = []
+    for r in sorted((r for r in checked if r["accepted"]), key=_order):
+        if r["drop_effect"] is not None:
+            out.append((r["batch"], r["stage"], r["partition"], r["offset"], 0, "drop", r["sink_table"], None,
+                        r["drop_effect"]))
+        if r["create_effect"] is not None:
+            out.append((r["batch"], r["stage"], r["partition"], r["offset"], 1, "create", r["sink_table"],
+                        ",".join(r["families"]), r["create_effect"]))
+    return [(*a, i) for i, a in enumerate(out, start=1)]
+
+
+def versions(checked: list[dict], initial_rules: list[dict] | None) -> list[tuple]:
+    rows = [r for r in checked if r["accepted"]]
+    for rule in initial_rules or []:
+        rows.append({"batch": -1, "stage": -1, "partition": None, "offset": -1, "type": BOOTSTRAP_INSERT, **rule})
+    by_source: dict = {}
+    for r in rows:
+        by_source.setdefault(r["source_table"], []).append(r)
+    out = []
+    for group in by_source.values():
+        group.sort(key=_order)
+        for i, r in enumerate(group):
+            nxt = group[i + 1] if i + 1 < len(group) else None
+            out.append((
+                r["batch"], r["stage"], r["partition"], r["offset"], r["type"], r["source_table"], r["sink_table"],
+                _list(r["columns"]), _list(r["families"]), r["sink_row_key"],
+                *((nxt["type"], nxt["batch"], nxt["stage"], nxt["partition"], nxt["offset"]) if nxt else (None,) * 5),
+            ))
+    return out
+
+
+def rules_by_batch(version_rows: list[tuple]) -> list[tuple]:
+    fields = [f.name for f in VERSIONS_SCHEMA.fields]
+    by_source: dict = {}
+    for t in version_rows:
+        r = dict(zip(fields, t))
+        if r["next_batch"] is None or r["next_batch"] != r["batch"]:
+            by_source.setdefault(r["source_table"], []).append(r)
+    out = []
+    for source, group in by_source.items():
+        group.sort(key=lambda r: r["batch"])
+        for i, r in enumerate(group):
+            to_batch = group[i + 1]["batch"] if i + 1 < len(group) else None
+            out.append((source, r["batch"], to_batch, r["type"] != DELETE, r["sink_table"], r["columns"],
+                        r["families"], r["sink_row_key"]))
+    return out
+
+
+def tables_by_batch(action_rows: list[tuple], existing: list[str] | None) -> list[tuple]:
+    events = [(a[6], a[0], (a[1], -1 if a[2] is None else a[2], a[3], a[4]), a[5]) for a in action_rows]
+    for name in existing or []:
+        events.append((name, -1, (-1, -1, -1, 0), "create"))
+    last: dict = {}
+    drops: dict = {}
+    for sink, batch, pos, action in events:
+        key = (sink, batch)
+        if key not in last or pos > last[key][0]:
+            last[key] = (pos, action)
+        if action == "drop":
+            drops[sink] = max(drops.get(sink, batch), batch)
+    by_sink: dict = {}
+    for (sink, batch), (_, action) in last.items():
+        by_sink.setdefault(sink, []).append((batch, action))
+    out = []
+    for sink, group in by_sink.items():
+        group.sort()
+        for i, (batch, action) in enumerate(group):
+            to_batch = group[i + 1][0] if i + 1 < len(group) else None
+            out.append((sink, batch, to_batch, action == "create", drops.get(sink)))
+    return out
+
+
+def _list(v):
+    return None if v is None else list(v)

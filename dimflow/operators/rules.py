@@ -33,7 +33,9 @@ from dimflow.config import (
 )
 from dimflow.functions import json_values as J
 from dimflow.functions.names import clean_list, is_plain_identifier, join_list
-from dimflow.lineage import keep_small, materialize
+from dimflow import lineage
+from dimflow.lineage import known_rows, local_frame, local_rows, settle
+from dimflow.operators import rule_tables as RT
 
 # Stage of a rule change: a stored rule row replayed as an insert, or a
 # change event from the feed.
@@ -196,6 +198,20 @@ def _sink_group_scanner():
     return scan
 
 
+def _scan_locally(candidates: DataFrame) -> DataFrame:
+    """The per-sink scan over a small frame of changes, on the driver."""
+    spark = candidates.sparkSession
+    rows = [r.asDict() for r in candidates.collect()]
+    if not rows:
+        return spark.createDataFrame([], _CHECKED_SCHEMA)
+    pdf = pd.DataFrame(rows)
+    scan = _sink_group_scanner()
+    parts = [scan(group) for _, group in pdf.groupby(pdf["sink_table"].str.lower(), sort=False)]
+    out = pd.concat(parts, ignore_index=True).astype(object)
+    out = out.where(out.notna(), None)
+    return spark.createDataFrame([tuple(r) for r in out.itertuples(index=False, name=None)], _CHECKED_SCHEMA)
+
+
 class RuleLog:
     """The outcome of applying an ordered set of rule changes.
 
@@ -207,20 +223,27 @@ class RuleLog:
     """
 
     def __init__(self, changes: DataFrame, existing: DataFrame | None = None, rules: DataFrame | None = None):
-        # Rule changes come from a scan of the whole feed; keep them so that
-        # nothing downstream scans it again.
-        self.changes = materialize(changes)
-        self.existing = existing
-        self.initial_rules = rules
+        # Rule changes come from a scan of the whole feed; settle them so
+        # that nothing downstream scans it again.
+        self.changes = settle(changes)
+        self.existing = settle(existing) if existing is not None else None
+        self.initial_rules = settle(rules) if rules is not None else None
+        self.spark = self.changes.sparkSession
         self._checked = None
+        self._actions = None
+        self._versions = None
         self._rules_by_batch = None
         self._tables_by_batch = None
 
+    def _local(self, df: DataFrame | None) -> list[dict] | None:
+        rows = local_rows(df) if df is not None else []
+        return None if rows is None else [r.asDict() for r in rows]
+
     @property
     def checked(self) -> DataFrame:
         """Every change with ``accepted``, ``reason`` and its table effects."""
         if self._checked is None:
-            self._checked = keep_small(self._check())
+            self._checked = settle(self._check())
         return self._checked
 
     def _check(self) -> DataFrame:
@@ -248,9 +271,14 @@ class RuleLog:
                 F.lit(None).cast("string").alias("late_reason"),
             )
             candidates = candidates.unionByName(state)
-        scanned = candidates.groupBy(F.lower(F.col("sink_table")).alias("_folded")).applyInPandas(
-            _sink_group_scanner(), schema=_CHECKED_SCHEMA
-        )
+        rows = known_rows(self.changes)
+        if rows is not None and rows <= lineage.LOCAL_ROW_LIMIT:
+            # Few changes: run the same scan on the driver, per folded name.
+            scanned = _scan_locally(candidates)
+        else:
+            scanned = candidates.groupBy(F.lower(F.col("sink_table")).alias("_folded")).applyInPandas(
+                _sink_group_scanner(), schema=_CHECKED_SCHEMA
+            )
         return scanned.unionByName(early)
 
     # -- outputs -----------------------------------------------------------
@@ -267,6 +295,15 @@ class RuleLog:
 
         An update drops and then recreates the sink named in its new image.
         """
+        if self._actions is None:
+            checked = self._local(self.checked)
+            if checked is not None:
+                self._actions = local_frame(self.spark, RT.actions(checked), RT.ACTIONS_SCHEMA)
+            else:
+                self._actions = settle(self._actions_plan())
+        return self._actions
+
+    def _actions_plan(self) -> DataFrame:
         acc = self.accepted()
         drops = acc.where(F.col("drop_effect").isNotNull()).select(
             *ORDER, F.lit(0).alias("step"), F.lit("drop").alias("action"), "sink_table",
@@ -280,7 +317,7 @@ class RuleLog:
         # Actions are few (one or two per configuration change), so numbering
         # them in one ordered window is cheap.
         order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in ORDER], F.col("step"))
-        return actions.withColumn("action_seq", F.row_number().over(order))
+        return actions.withColumn("action_seq", F.row_number().over(order).cast("int"))
 
     def versions(self) -> DataFrame:
         """Every accepted change per source table with what follows it.
@@ -289,6 +326,16 @@ class RuleLog:
         source table) and ``next_*`` (the next accepted change of the same
         source table, if any).
         """
+        if self._versions is None:
+            checked, initial = self._local(self.checked), self._local(self.initial_rules)
+            if checked is not None and initial is not None:
+                rows = RT.versions(checked, initial)
+                self._versions = local_frame(self.spark, rows, RT.VERSIONS_SCHEMA)
+            else:
+                self._versions = settle(self._versions_plan())
+        return self._versions
+
+    def _versions_plan(self) -> DataFrame:
         acc = self.accepted().select(*ORDER, "type", "source_table", "sink_table", "columns", "families", "sink_row_key")
         if self.initial_rules is not None:
             acc = acc.unionByName(
@@ -318,7 +365,12 @@ class RuleLog:
 
     def rules_by_batch(self) -> DataFrame:
         if self._rules_by_batch is None:
-            self._rules_by_batch = keep_small(self._rules_by_batch_plan())
+            versions = local_rows(self.versions())
+            if versions is not None:
+                rows = RT.rules_by_batch([tuple(r) for r in versions])
+                self._rules_by_batch = local_frame(self.spark, rows, RT.RULES_BY_BATCH_SCHEMA)
+            else:
+                self._rules_by_batch = settle(self._rules_by_batch_plan())
         return self._rules_by_batch
 
     def _rules_by_batch_plan(self) -> DataFrame:
@@ -341,7 +393,13 @@ class RuleLog:
 
     def tables_by_batch(self) -> DataFrame:
         if self._tables_by_batch is None:
-            self._tables_by_batch = keep_small(self._tables_by_batch_plan())
+            actions, existing = local_rows(self.actions()), self._local(self.existing)
+            if actions is not None and existing is not None:
+                names = [r["sink_table"] for r in existing]
+                rows = RT.tables_by_batch([tuple(r) for r in actions], names)
+                self._tables_by_batch = local_frame(self.spark, rows, RT.TABLES_BY_BATCH_SCHEMA)
+            else:
+                self._tables_by_batch = settle(self._tables_by_batch_plan())
         return self._tables_by_batch
 
     def _tables_by_batch_plan(self) -> DataFrame:

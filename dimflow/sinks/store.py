@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.lineage import materialize
+from dimflow.lineage import settle
 from dimflow.operators.fold import CELL_COLUMNS, ROW_KEY
 
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, deleted boolean, batch bigint"
@@ -62,6 +62,9 @@ class DimensionStore:
         self.control = f"{self.namespace}_state"
         # Overwrites replace only the batch partitions they write.
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # The state this object committed last, so a running job does not
+        # read it back from the table before every batch.
+        self._last_state: StoreState | None = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(self.namespace)} LOCATION '{self.root}/{self.namespace}'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(self.control)} LOCATION '{self.root}/{self.control}'")
         spark.sql(
@@ -183,12 +186,21 @@ class DimensionStore:
         rows = rule_rows.unionByName(table_rows).unionByName(commit)
         # The new state is usually derived from the previous one; cut that
         # lineage so the write does not read the table it overwrites.
-        rows = materialize(rows.coalesce(1))
+        rows = settle(rows)
         self._overwrite_partition(f"{_q(self.control)}.state", batch, rows,
                                   ["kind", "source_table", "sink_table", "columns", "families", "sink_row_key"])
+        self._last_state = StoreState(
+            batch,
+            rows.where(F.col("kind") == "rule").select("source_table", "sink_table", "columns", "families",
+                                                       "sink_row_key"),
+            rows.where(F.col("kind") == "table").select("sink_table"),
+        )
 
     def load_state(self, before: int | None = None) -> StoreState | None:
         """State committed by the last batch before ``before`` (any, if None)."""
+        cached = self._last_state
+        if cached is not None and before is not None and cached.batch < before:
+            return cached
         state = self.spark.table(f"{_q(self.control)}.state")
         commits = state.where(F.col("kind") == "commit")
         if before is not None:
@@ -196,7 +208,7 @@ class DimensionStore:
         last = commits.agg(F.max("batch")).collect()[0][0]
         if last is None:
             return None
-        snap = state.where(F.col("batch") == last)
+        snap = settle(state.where(F.col("batch") == last).drop("batch"))
         rules = snap.where(F.col("kind") == "rule").select(
             "source_table", "sink_table", "columns", "families", "sink_row_key"
         )

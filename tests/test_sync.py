@@ -109,3 +109,16 @@ def test_as_of_offset_matches_model_on_records_below_the_cuts(spark):
     m.seed([r.asDict() for r in feed.rule_rows.collect()])
     m.run_batch(kept)
     assert rows_of(dims.dim_as_of_offset(spark, folder)) == m.cells()
+
+
+def test_distributed_rule_log_gives_the_same_results(spark, monkeypatch):
+    from dimflow import lineage
+
+    path = data_folder("odd")
+    local = Feed(spark, path).plan
+    local_rows = (rows_of(local.cells()), rows_of(local.rule_log.actions()), rows_of(local.rule_log.versions()))
+    monkeypatch.setattr(lineage, "LOCAL_ROW_LIMIT", 0)
+    spread = Feed(spark, path).plan
+    assert lineage.local_rows(spread.rule_log.checked) is None
+    spread_rows = (rows_of(spread.cells()), rows_of(spread.rule_log.actions()), rows_of(spread.rule_log.versions()))
+    assert spread_rows == local_rows
