@@ -93,7 +93,7 @@ class DimensionStore:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
     def tables(self) -> list[str]:
-        return sorted(t.name for t in self.spark.catalog.listTables(self.namespace))
+        return sorted(t.name for t in self.spark.catalog.listTables(self.namespace) if not t.isTemporary)
 
     def families(self, name: str) -> list[str]:
         props = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}

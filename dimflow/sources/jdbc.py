@@ -51,4 +51,9 @@ def query_view(spark: SparkSession, sql: str, views: dict[str, DataFrame]) -> Da
     """
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    try:
+        # The result is analyzed here, so the views can go right after.
+        return spark.sql(sql)
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
