@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dimflow.config import BOOTSTRAP_COMPLETE, BOOTSTRAP_INSERT, BOOTSTRAP_START, DEFAULT_CONFIG, UPDATE, SyncConfig
 from dimflow.functions import json_values as J
-from dimflow.functions.times import epoch_to_ntz, ntz_to_epoch
+from dimflow.functions.times import epoch_to_ntz, seconds_between
 from dimflow.operators import envelope as E
 from dimflow.operators.scans import gaps, prior_max
 
@@ -29,7 +29,6 @@ def _distinct(df: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 epoch_to_timestamp = epoch_to_ntz
-broker_epoch_seconds = ntz_to_epoch
 
 
 def id_text(data: Column) -> Column:
@@ -131,7 +130,7 @@ def lags(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     recs = _admitted_distinct(parsed, config, "table_name", "ts", "timestamp").where(
         F.col("table_name").isNotNull() & F.col("ts").isNotNull()
     )
-    return recs.withColumn("lag", broker_epoch_seconds(F.col("timestamp")) - F.col("ts"))
+    return recs.withColumn("lag", seconds_between(F.col("timestamp"), F.col("ts")))
 
 
 def arrival_lag(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -185,12 +184,13 @@ def _key_counts(parsed: DataFrame, config: SyncConfig) -> DataFrame:
 def hot_keys_topk(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG, k: int = 10) -> DataFrame:
     """The ``k`` most changed source rows with their share of keyed changes."""
     counts = _key_counts(parsed, config)
-    total = counts.agg(F.sum("events").alias("_total"))
+    total = counts.agg(F.sum("events")).first()[0] or 0
     top = counts.orderBy(F.desc("events"), F.asc("table_name"), F.asc("row_key")).limit(k)
+    # The ten rows are numbered in one small window.
     order = Window.orderBy(F.desc("events"), F.asc("table_name"), F.asc("row_key"))
-    return top.crossJoin(total).select(
+    return top.select(
         F.row_number().over(order).cast("int").alias("rank"), "table_name", "row_key",
-        F.col("events").cast("long").alias("events"), (F.col("events") / F.col("_total")).alias("share"),
+        F.col("events").cast("long").alias("events"), (F.col("events") / F.lit(float(total))).alias("share"),
     )
 
 
@@ -201,8 +201,8 @@ def heavy_hitters(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG, fracti
     one partial count per key and task.
     """
     counts = _key_counts(parsed, config)
-    total = counts.agg(F.sum("events").alias("_total"))
-    return counts.crossJoin(total).where(F.col("events") >= F.col("_total") * fraction).select(
+    total = counts.agg(F.sum("events")).first()[0] or 0
+    return counts.where(F.col("events") >= F.lit(total * fraction)).select(
         "table_name", "row_key", F.col("events").cast("double").alias("approx_events")
     )
 

@@ -33,7 +33,7 @@ MALFORMED_NOT_OBJECT = "not_object"
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, audit_fields: bool = True) -> DataFrame:
     """Add the parsed envelope to each topic record.
 
     Added columns: ``parsed`` (value is a JSON object), ``malformed`` (null,
@@ -41,7 +41,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``type`` (only when sent as JSON strings), ``ts`` (numeric source time in
     epoch seconds), ``data`` and ``old`` (row images as
     ``map<string, variant>``; a string holding an object is decoded),
-    ``n_data`` (keys of ``data``) and ``sql``.
+    ``n_data`` (keys of ``data``) and ``sql``. Without ``audit_fields``,
+    ``ts``, ``sql`` and ``old`` are null and cost nothing; the sync does not
+    read them.
     """
     value = F.col("value")
     # Parse once into a column of its own; members are then read from it.
@@ -51,7 +53,9 @@ def parse_records(records: DataFrame) -> DataFrame:
         *[F.col(c) for c in records.columns],
         (doc.isNotNull() & value.rlike(_OBJECT_START)).alias("_is_object"),
         doc.isNull().alias("_not_json"),
-        *[J.field(doc, name).alias(f"_m_{name}") for name in ("database", "table", "type", "ts", "sql", "data", "old")],
+        *[J.field(doc, name).alias(f"_m_{name}") for name in ("database", "table", "type", "data")],
+        *[(J.field(doc, name) if audit_fields else F.lit(None).cast("variant")).alias(f"_m_{name}")
+          for name in ("ts", "sql", "old")],
     )
     is_object = F.col("_is_object")
     data = F.when(is_object, J.object_or_encoded_object(F.col("_m_data")))

@@ -67,7 +67,7 @@ class SyncPlan:
         self.config = config
 
     def _parse(self, records: DataFrame) -> DataFrame:
-        return E.parse_records(spread(records))
+        return E.parse_records(spread(records), audit_fields=False)
 
     # -- events --------------------------------------------------------------
 

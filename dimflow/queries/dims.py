@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimflow.config import DELETE, SyncConfig
 from dimflow.functions import json_values as J
-from dimflow.functions.times import epoch_to_ntz, ntz_to_epoch
+from dimflow.functions.times import epoch_to_ntz, ntz_to_epoch_micros
 from dimflow.lineage import broadcast_if_small
 from dimflow.operators import history as H
 from dimflow.operators import routing as R
@@ -252,11 +252,9 @@ def dim_stale_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_batches(records: DataFrame, rule_rows: DataFrame, window_seconds: int = 3600) -> SyncPlan:
     """The feed cut into time buckets of broker time, applied bucket after bucket."""
-    start = records.agg(F.min("timestamp").alias("_start"))
-    epoch = ntz_to_epoch(F.col("timestamp")) - ntz_to_epoch(F.col("_start"))
-    bucketed = records.crossJoin(F.broadcast(start)).withColumn(
-        "batch", F.floor(epoch / F.lit(window_seconds)).cast("long")
-    ).drop("_start")
+    start = records.agg(F.min(ntz_to_epoch_micros(F.col("timestamp")))).first()[0]
+    since = ntz_to_epoch_micros(F.col("timestamp")) - F.lit(start)
+    bucketed = records.withColumn("batch", F.floor(since / F.lit(window_seconds * 1_000_000)).cast("long"))
     return SyncPlan(bucketed, seed_rules=rule_rows, seed_batch=0)
 
 
@@ -270,7 +268,7 @@ def dim_mutation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly written upserts, deletes and cells per sink table."""
     plan = Feed(spark, folder).plan
     written = distinct_routed(plan).where(F.col("written"))
-    hour = epoch_to_ntz(F.floor(ntz_to_epoch(F.col("timestamp")) / 3600) * 3600)
+    hour = epoch_to_ntz(F.floor(ntz_to_epoch_micros(F.col("timestamp")) / F.lit(3_600_000_000)) * 3600)
     cells = R.explode_cells(written.where(F.col("action") != DELETE)).groupBy(
         "sink_table", hour.alias("hour")).agg(F.count(F.lit(1)).alias("cells"))
     counts = written.groupBy("sink_table", hour.alias("hour")).agg(
