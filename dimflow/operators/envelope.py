@@ -115,8 +115,9 @@ def may_name_table(names: Iterable[str]) -> Column:
 
 
 def database_ok(config: SyncConfig = DEFAULT_CONFIG) -> Column:
-    """Database is exactly the business or the configuration database."""
-    return F.col("database").isin(*config.admitted_databases)
+    """Database is exactly the business or the configuration database; a
+    missing database is not."""
+    return F.coalesce(F.col("database").isin(*config.admitted_databases), F.lit(False))
 
 
 def not_marker() -> Column:
@@ -145,7 +146,7 @@ def admission_reason(config: SyncConfig = DEFAULT_CONFIG) -> Column:
     """The first admission check a parsed record fails, or null if admitted."""
     return (
         F.when(~F.col("parsed"), F.lit("malformed"))
-        .when(~F.coalesce(database_ok(config), F.lit(False)), F.lit("database"))
+        .when(~database_ok(config), F.lit("database"))
         .when(~not_marker(), F.lit("marker"))
         .when(~has_data(), F.lit("empty_data"))
     )
