@@ -5,16 +5,18 @@ delete; a row exists while it has a cell. Null or absent columns in a later
 write leave the stored value, so taking the latest whole row per key would
 be wrong.
 
-Both halves are aggregations that Spark combines map-side before the
-shuffle: the latest value per cell (``max_by``) and the last delete per row
-(``max``). A key that takes a third of all changes therefore reaches the
-shuffle as one partial row per task, not as a third of the data. The two
-results meet in one join on already aggregated rows.
+The sync folds in one pass (:func:`fold_mutations`): writes and delete
+markers come out of the same generator, the latest value per cell and the
+last delete per row are aggregated map-side before the shuffle, and a window
+over each row's few aggregated entries drops cells older than the row's last
+delete. A key that takes a third of all changes therefore reaches the
+shuffle as one partial row per task per cell. :func:`fold` does the same
+from separate cell and delete inputs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_KEY = ["sink_table", "row_key", "family", "qualifier"]
@@ -55,6 +57,25 @@ def fold(cells: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
     return joined.where(F.col("deleted_seq").isNull() | (F.col("seq") > F.col("deleted_seq"))).select(*CELL_COLUMNS)
 
 
+def fold_mutations(mutations: DataFrame) -> DataFrame:
+    """Final cells from one stream of mutations, in a single pass.
+
+    ``mutations``: sink_table, row_key, family, qualifier, value, seq, where
+    a row delete is a marker with null family and qualifier. Per cell (and
+    per row's markers) the latest value and position are aggregated
+    map-side; a window over each row's aggregated entries, a few per row
+    whatever the row's share of the feed, then finds the last delete.
+    """
+    latest = mutations.groupBy(*CELL_KEY).agg(
+        F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")
+    )
+    row = Window.partitionBy(*ROW_KEY)
+    last_delete = F.max(F.when(F.col("qualifier").isNull(), F.col("seq"))).over(row)
+    marked = latest.withColumn("deleted_seq", last_delete)
+    alive = F.col("qualifier").isNotNull() & (F.col("deleted_seq").isNull() | (F.col("seq") > F.col("deleted_seq")))
+    return marked.where(alive).select(*CELL_COLUMNS)
+
+
 def delete_rows(stored: DataFrame, deleted_keys: DataFrame) -> DataFrame:
     """Stored cells minus every row that has a delete, in all families.
 

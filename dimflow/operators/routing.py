@@ -126,3 +126,24 @@ def explode_cells(upserts: DataFrame, project: bool = True) -> DataFrame:
     return upserts.select("*", F.explode(cells).alias("qualifier", "_v")).withColumn(
         "value", J.cell_text(F.col("_v"))
     ).drop("_v")
+
+
+def mutation_rows(written: DataFrame, project: bool = True) -> DataFrame:
+    """Cell writes and row-delete markers of written events, in one pass.
+
+    An upsert gives one row per non-null cell; a delete gives one marker row
+    with null family, qualifier and value. Columns: sink_table, row_key,
+    family, qualifier, value, seq.
+    """
+    cells = non_null_cells(F.col("data"), F.col("columns") if project else None)
+    as_items = F.transform(
+        F.map_entries(cells),
+        lambda e: F.struct(e["key"].alias("qualifier"), J.cell_text(e["value"]).alias("value")),
+    )
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("qualifier"), F.lit(None).cast("string").alias("value")))
+    is_delete = F.col("action") == DELETE
+    items = F.when(is_delete, marker).otherwise(as_items)
+    family = F.when(is_delete, F.lit(None).cast("string")).otherwise(F.col("family"))
+    return written.select("sink_table", "row_key", family.alias("family"), "seq", F.inline(items)).select(
+        "sink_table", "row_key", "family", "qualifier", "value", "seq"
+    )

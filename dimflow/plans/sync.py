@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from dimflow.config import DEFAULT_CONFIG, DELETE, SyncConfig
 from dimflow.operators import envelope as E
 from dimflow.operators import routing as R
-from dimflow.operators.fold import CELL_COLUMNS, fold, seq_of
+from dimflow.operators.fold import CELL_COLUMNS, fold_mutations, seq_of
 from dimflow.lineage import broadcast_if_small
 from dimflow.operators.rules import ORDER, RuleLog, decode_rule_events, seed_rule_events
 from dimflow.sources.tables import spread
@@ -133,11 +133,13 @@ class SyncPlan:
     # -- results -------------------------------------------------------------
 
     def cells(self, project: bool | None = None) -> DataFrame:
-        """Every cell of every sink table that exists at the end."""
-        cells = self.cell_writes(project).select(*CELL_COLUMNS, "seq")
-        deletes = self.written.where(F.col("survives") & (F.col("action") == DELETE)).select(
-            "sink_table", "row_key", "seq"
-        )
+        """Every cell of every sink table that exists at the end.
+
+        Cell writes and row deletes come out of one pass over the routed
+        events and are folded together.
+        """
+        project = self.config.project_columns if project is None else project
+        mutations = R.mutation_rows(self.written.where(F.col("survives")), project=project)
         if self.initial_cells is not None:
             final = self.rule_log.tables_by_batch().where(F.col("to_batch").isNull())
             kept = final.where(F.col("exists") & F.col("last_drop_batch").isNull()).select("sink_table")
@@ -145,8 +147,8 @@ class SyncPlan:
                 *CELL_COLUMNS, F.struct(F.lit(-1).cast("long").alias("b"), F.lit(-1).alias("p"),
                                         F.lit(-1).cast("long").alias("o")).alias("seq")
             )
-            cells = cells.unionByName(start)
-        return fold(cells, deletes)
+            mutations = mutations.unionByName(start)
+        return fold_mutations(mutations)
 
     def deleted_rows(self) -> DataFrame:
         """Rows with a surviving written delete: sink_table, row_key."""
