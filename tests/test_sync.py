@@ -6,6 +6,7 @@ import pytest
 import model
 from conftest import data_folder
 from dimflow.config import SyncConfig
+from dimflow.operators.rules import RuleLog, rules_as_text, seed_rule_events
 from dimflow.queries import dims, rules
 from dimflow.queries.common import Feed
 from dimflow.sources import tables as T
@@ -122,3 +123,25 @@ def test_distributed_rule_log_gives_the_same_results(spark, monkeypatch):
     assert lineage.local_rows(spread.rule_log.checked) is None
     spread_rows = (rows_of(spread.cells()), rows_of(spread.rule_log.actions()), rows_of(spread.rule_log.versions()))
     assert spread_rows == local_rows
+
+
+def test_stored_rule_rows_split_into_loaded_and_rejected(spark):
+    rows = [
+        ("a", "dim_a", "id,x", "info", "id"),
+        ("b", "Dim_A", "id", "info", "id"),
+        ("c", "dim c", "id", "info", "id"),
+        ("d", "dim_d", " , ", "info", "id"),
+        ("e", "dim_e", "id", "", "id"),
+        ("f", "dim_f", "id", "info,extra", ""),
+        ("g", "dim_g", " id , y ,", " fam ,x", "id"),
+    ]
+    # Made-up rule rows, one per check.
+    rule_rows = spark.createDataFrame(rows, "source_table string, sink_table string, sink_columns string, "
+                                            "sink_family string, sink_row_key string")
+    log = RuleLog(seed_rule_events(rule_rows))
+    reasons = {r.source_table: r.reason for r in log.rejected().collect()}
+    assert reasons == {"b": "sink_case_clash", "c": "bad_sink_name", "d": "no_columns", "e": "no_family",
+                       "f": "no_row_key"}
+    loaded = {r.source_table: r for r in rules_as_text(log.latest()).collect()}
+    assert set(loaded) == {"a", "g"}
+    assert loaded["g"].sink_columns == "id,y" and loaded["g"].sink_family == "fam,x"
