@@ -187,12 +187,12 @@ class Model:
         if key == "":
             key = None
         if key is None:
-            self.route_rejects.append((pos, "no_row_key"))
+            self.route_rejects.append((pos, "no_row_key", rule["sink_table"]))
             self.reasons[pos] = "no_row_key"
             return
         sink = rule["sink_table"]
         if sink not in self.tables:
-            self.route_rejects.append((pos, "missing_sink"))
+            self.route_rejects.append((pos, "missing_sink", sink))
             self.reasons[pos] = "missing_sink"
             return
         store = self.tables[sink]
