@@ -75,16 +75,6 @@ def local_frame(spark, rows: list[tuple], schema) -> DataFrame:
     return _mark(out, len(rows), [Row(**dict(zip(out.columns, r))) for r in rows])
 
 
-def keep_small(df: DataFrame) -> DataFrame:
-    """Cache a small frame derived from materialized inputs and count it.
-
-    Losing the cached blocks only means recomputing them from inputs that
-    are already checkpointed, which is cheap. The row count is kept on the
-    frame for :func:`broadcast_if_small`.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return _mark(df, df.count(), None)
-
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the row count is known to be within

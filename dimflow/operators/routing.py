@@ -65,10 +65,6 @@ def with_mutation(routed: DataFrame) -> DataFrame:
     )
 
 
-def listed_columns(data: Column, columns: Column) -> Column:
-    """The part of a row image whose column names the rule lists."""
-    return F.map_filter(data, lambda k, v: F.array_contains(columns, k))
-
 
 def non_null_cells(data: Column, columns: Column | None) -> Column:
     """Listed (or, without a list, all) columns whose value is not JSON null."""

@@ -30,14 +30,9 @@ from dimflow.operators import envelope as E
 from dimflow.operators import routing as R
 from dimflow.operators.fold import CELL_COLUMNS, fold_mutations, seq_of
 from dimflow.lineage import broadcast_if_small
-from dimflow.operators.rules import ORDER, RuleLog, decode_rule_events, seed_rule_events
+from dimflow.operators.rules import RuleLog, decode_rule_events, seed_rule_events
 from dimflow.sources.tables import spread
 
-REJECT_ORDER = (
-    "malformed", "database", "marker", "empty_data", "no_table", "bad_rule", "no_rule", "no_row_key", "missing_sink",
-)
-
-
 class SyncPlan:
     """Lazily built DataFrames of one sync run over topic records.
 
@@ -190,7 +185,3 @@ class SyncPlan:
         return joined.select("topic", "partition", "offset", "batch", reason.alias("reason")).where(
             F.col("reason").isNotNull()
         )
-
-
-def order_columns() -> list[str]:
-    return list(ORDER)

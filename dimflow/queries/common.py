@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimflow.config import DEFAULT_CONFIG, SyncConfig
 from dimflow.operators import envelope as E
@@ -55,13 +54,3 @@ def distinct_routed(plan: SyncPlan) -> DataFrame:
     return plan.routed.dropDuplicates(["batch", "partition", "offset"])
 
 
-def cells_frame(df: DataFrame) -> DataFrame:
-    return df.select("sink_table", "row_key", "family", "qualifier", "value")
-
-
-def empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_null(type_name: str):
-    return F.lit(None).cast(type_name)

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimflow.operators import audit as A
-from dimflow.operators import envelope as E
 from dimflow.queries.common import Feed
 from dimflow.sources import tables as T
 from dimflow.sources.topic import from_offsets
