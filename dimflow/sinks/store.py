@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.lineage import settle
+from dimflow.lineage import materialize, settle
 from dimflow.operators.fold import CELL_COLUMNS, ROW_KEY
 
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, deleted boolean, batch bigint"
@@ -154,6 +154,37 @@ class DimensionStore:
         )
         return live.select("row_key", "family", "qualifier", "value")
 
+    def compact(self, name: str) -> int | None:
+        """Fold a table's batch partitions into its latest one.
+
+        The latest partition is rewritten with the current cells plus a
+        tombstone for every row key the table has seen, so older partitions
+        no longer contribute anything; they are then dropped through the
+        catalog. A crash between the two steps leaves a correct table, and
+        running it again gives the same result. Returns the batch that now
+        holds the table, or None for an empty table.
+        """
+        table = self.spark.table(self.qualified(name))
+        last = table.agg(F.max("batch")).first()[0]
+        if last is None:
+            return None
+        current = self.read_table(name).select(
+            "row_key", "family", "qualifier", "value", F.lit(False).alias("deleted"))
+        seen = table.select("row_key").distinct().select(
+            "row_key", F.lit(None).cast("string").alias("family"), F.lit(None).cast("string").alias("qualifier"),
+            F.lit(None).cast("string").alias("value"), F.lit(True).alias("deleted"))
+        # Cut lineage: the new partition is computed from the table it replaces.
+        folded = materialize(current.unionByName(seen))
+        self._overwrite_partition(self.qualified(name), last, folded,
+                                  ["row_key", "family", "qualifier", "value", "deleted"])
+        # One partition per committed batch: the list is as long as the table's history.
+        older = [int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()]
+        older = sorted(b for b in older if b < last)
+        if older:
+            specs = ", ".join(f"PARTITION (batch = {b})" for b in older)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {specs}")
+        return int(last)
+
     def cells(self, names: list[str] | None = None) -> DataFrame:
         """Current cells of every (or the named) table, with ``sink_table``."""
         names = self.tables() if names is None else names
