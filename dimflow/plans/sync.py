@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +50,7 @@ class SyncPlan:
         existing_tables: DataFrame | None = None,
         initial_cells: DataFrame | None = None,
         seed_batch: int = 0,
+        share_parse: bool = False,
         config: SyncConfig = DEFAULT_CONFIG,
     ):
         if "batch" not in records.columns:
@@ -59,6 +61,7 @@ class SyncPlan:
         self.existing_tables = existing_tables
         self.initial_cells = initial_cells
         self.seed_batch = seed_batch
+        self.share_parse = share_parse
         self.config = config
 
     def _parse(self, records: DataFrame) -> DataFrame:
@@ -68,8 +71,24 @@ class SyncPlan:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Every record, parsed."""
-        return self._parse(self.records)
+        """Every record, parsed. With ``share_parse`` it is kept for the
+        life of the plan (see :meth:`release`) and every branch reads it."""
+        parsed = self._parse(self.records)
+        if self.share_parse:
+            parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        return parsed
+
+    def release(self) -> None:
+        """Drop what the plan keeps cached."""
+        if self.share_parse and "parsed" in self.__dict__:
+            self.parsed.unpersist()
+
+    def _candidates(self, names: list[str]) -> DataFrame:
+        """Parsed records whose text can name one of ``names``: a filter of
+        the shared parse, or a parse of the prefiltered records."""
+        if self.share_parse:
+            return self.parsed
+        return self._parse(self.records.where(E.may_name_table(names)))
 
     @cached_property
     def admitted(self) -> DataFrame:
@@ -81,7 +100,7 @@ class SyncPlan:
         """Rule events of the feed (one per record position), after any
         replayed stored rule rows. Only records whose text can name the rule
         table are parsed."""
-        candidates = self._parse(self.records.where(E.may_name_table([self.config.rule_table])))
+        candidates = self._candidates([self.config.rule_table])
         feed = decode_rule_events(E.admit(candidates, self.config), self.config, batch=F.col("batch")).dropDuplicates(
             ["batch", "partition", "offset"]
         )
@@ -102,7 +121,7 @@ class SyncPlan:
     @cached_property
     def data_events(self) -> DataFrame:
         """Admitted data events of tables that have a rule in some batch."""
-        candidates = self._parse(self.records.where(E.may_name_table(self.source_tables)))
+        candidates = self._candidates(self.source_tables)
         return R.data_events(E.admit(candidates, self.config), self.config)
 
     @cached_property
