@@ -39,6 +39,14 @@ STATE_SCHEMA = (
 QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, reason string, batch bigint"
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -67,13 +75,16 @@ class DimensionStore:
         self._last_state: StoreState | None = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(self.namespace)} LOCATION '{self.root}/{self.namespace}'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(self.control)} LOCATION '{self.root}/{self.control}'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_q(self.control)}.state ({STATE_SCHEMA}) USING parquet PARTITIONED BY (batch)"
-        )
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_q(self.control)}.quarantine ({QUARANTINE_SCHEMA}) "
-            "USING parquet PARTITIONED BY (batch)"
-        )
+        # The job's own tables live at fixed folders, so a new session finds
+        # the committed state again and picks up its batch partitions.
+        for name, schema in (("state", STATE_SCHEMA), ("quarantine", QUARANTINE_SCHEMA)):
+            location = f"{self.root}/{self.control}_tables/{name}"
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {_q(self.control)}.{name} ({schema}) USING parquet "
+                f"PARTITIONED BY (batch) LOCATION '{location}'"
+            )
+            if _path_exists(spark, location):
+                spark.sql(f"ALTER TABLE {_q(self.control)}.{name} RECOVER PARTITIONS")
 
     # -- catalog -------------------------------------------------------------
 
