@@ -99,6 +99,8 @@ def seed_rule_events(rule_rows: DataFrame, batch: int = 0) -> DataFrame:
     ``rule_rows`` has the rule table's columns (source_table, sink_table,
     sink_columns, sink_family, sink_row_key) as text.
     """
+    # The stored rule table holds one row per source table, so ranking it in
+    # one ordered window is cheap.
     rank = F.row_number().over(Window.orderBy(F.col("source_table").asc_nulls_first()))
     return rule_rows.select(
         F.lit(batch).cast("long").alias("batch"),
