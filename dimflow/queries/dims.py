@@ -222,7 +222,7 @@ def merge_into_store(spark: SparkSession, folder: str) -> DimensionStore:
     stored = feed.table(T.DIM_STORE).join(rules.select("sink_table"), "sink_table", "left_semi")
     store.write_batch(0, stored.select(*CELL_COLUMNS, F.lit(False).alias("deleted")))
     store.save_state(0, rules, rules.select("sink_table").distinct())
-    apply_batch(store, feed.records, 1, config=feed.config)
+    apply_batch(store, feed.records, 1, only_changes=True, config=feed.config)
     return store
 
 

@@ -130,12 +130,16 @@ class DimensionStore:
 
     # -- data ----------------------------------------------------------------
 
-    def write_batch(self, batch: int, delta: DataFrame) -> list[str]:
+    def write_batch(self, batch: int, delta: DataFrame, only_changes: bool = False) -> list[str]:
         """Write one batch's delta to every table it touches.
 
         ``delta``: sink_table, row_key, family, qualifier, value, deleted.
         Each touched table gets its ``batch`` partition overwritten, so a
-        replayed batch leaves the same state. Returns the touched tables.
+        replayed batch leaves the same state. With ``only_changes``, cells
+        that already hold the written value (in rows the batch did not
+        delete) and tombstones of rows without cells are left out; the
+        comparison is with earlier batches only, so a replay writes the same.
+        Returns the touched tables.
         """
         delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -143,6 +147,8 @@ class DimensionStore:
 
             def write(name: str) -> None:
                 part = delta.where(F.col("sink_table") == name)
+                if only_changes:
+                    part = self._changes_only(name, batch, part)
                 self._overwrite_partition(self.qualified(name), batch, part,
                                           ["row_key", "family", "qualifier", "value", "deleted"])
 
@@ -153,9 +159,25 @@ class DimensionStore:
         finally:
             delta.unpersist()
 
-    def read_table(self, name: str) -> DataFrame:
-        """Current cells of one table: row_key, family, qualifier, value."""
+    def _changes_only(self, name: str, batch: int, part: DataFrame) -> DataFrame:
+        before = self.read_table(name, before=batch)
+        deleted_rows = part.where(F.col("deleted")).select("row_key").distinct()
+        rows_with_cells = before.select("row_key").distinct()
+        cells = part.where(~F.col("deleted"))
+        unchanged = cells.join(before, ["row_key", "family", "qualifier", "value"], "left_semi").join(
+            deleted_rows, "row_key", "left_anti")
+        changed_cells = cells.join(unchanged.select("row_key", "family", "qualifier"),
+                                   ["row_key", "family", "qualifier"], "left_anti")
+        tombstones = part.where(F.col("deleted")).join(rows_with_cells, "row_key", "left_semi")
+        # Cut lineage: the result is written into the table it was compared with.
+        return materialize(changed_cells.unionByName(tombstones))
+
+    def read_table(self, name: str, before: int | None = None) -> DataFrame:
+        """Current cells of one table: row_key, family, qualifier, value;
+        with ``before``, as of the batches before that one."""
         t = self.spark.table(self.qualified(name))
+        if before is not None:
+            t = t.where(F.col("batch") < before)
         tomb = t.where(F.col("deleted")).groupBy("row_key").agg(F.max("batch").alias("tomb_batch"))
         cells = t.where(~F.col("deleted")).groupBy("row_key", "family", "qualifier").agg(
             F.max_by("value", "batch").alias("value"), F.max("batch").alias("cell_batch")

@@ -145,3 +145,16 @@ def test_stored_rule_rows_split_into_loaded_and_rejected(spark):
     loaded = {r.source_table: r for r in rules_as_text(log.latest()).collect()}
     assert set(loaded) == {"a", "g"}
     assert loaded["g"].sink_columns == "id,y" and loaded["g"].sink_family == "fam,x"
+
+
+def test_merge_writes_only_changed_cells(spark):
+    folder = data_folder("sf0.001")
+    store = dims.merge_into_store(spark, folder)
+    for name in store.tables():
+        table = spark.table(store.qualified(name))
+        stored = {(r.row_key, r.family, r.qualifier): r.value
+                  for r in table.where("batch = 0 AND NOT deleted").collect()}
+        deleted = {r.row_key for r in table.where("batch = 1 AND deleted").collect()}
+        for r in table.where("batch = 1 AND NOT deleted").collect():
+            key = (r.row_key, r.family, r.qualifier)
+            assert r.row_key in deleted or stored.get(key) != r.value
