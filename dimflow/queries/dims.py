@@ -325,3 +325,13 @@ def dim_row_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Slowly changing history of each dimension row: one version per change of its cells."""
     written = _written_once(spark, folder)
     return H.row_versions(written, H.cell_history(written))
+
+
+def cdc_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Records the sync quarantined, counted per reason and source table (null when unknown)."""
+    feed = Feed(spark, folder)
+    store, _ = sync_into_new_store(spark, folder)
+    tables = feed.parsed.select("topic", "partition", "offset", "table_name").dropDuplicates(
+        ["topic", "partition", "offset"])
+    rejected = store.quarantined().join(tables, ["topic", "partition", "offset"], "left")
+    return rejected.groupBy("reason", "table_name").agg(F.count(F.lit(1)).alias("records"))

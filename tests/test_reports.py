@@ -77,3 +77,15 @@ def test_mutation_counts_total_the_written_events(spark, case):
     for r in got:
         per_sink[r.sink_table] += r.upserts + r.deletes
     assert dict(per_sink) == dict(Counter(sink for _, sink, _, _, _ in m.written))
+
+
+def test_reject_summary_counts_the_model_reasons(spark, case):
+    path, m = case
+    feed = Feed(spark, path)
+    table_of = {}
+    for r in feed.records.select("partition", "offset", "value").collect():
+        doc = model.parse(r.value)
+        table_of[(r.partition, r.offset)] = model.s(doc.get("table")) if doc else None
+    want = Counter((reason, table_of[pos]) for pos, reason in m.reasons.items())
+    got = {(r.reason, r.table_name): r.records for r in dims.cdc_reject_summary(spark, path).collect()}
+    assert got == dict(want)
