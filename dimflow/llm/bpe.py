@@ -15,12 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.llm.storage import stored
 
-FREQUENT_WORDS = 300_000
+FREQUENT_WORDS = 250_000
 MAX_FREQUENT_BYTES = 64  # longer words always take the join
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -73,6 +73,17 @@ def word_table(texts: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     return stored(counts.mapInArrow(encoded, "word string, count long, ids binary"), "word-table")
 
 
+def _most_frequent(table: DataFrame, at_most: int) -> DataFrame:
+    """All words above the smallest count that no more than ``at_most`` words
+    have or exceed; long words are left out."""
+    short = table.where(F.octet_length("word") <= MAX_FREQUENT_BYTES)
+    # One row for each different count, of which there are few.
+    words = F.sum("words").over(Window.orderBy(F.desc("count")))
+    least = (short.groupBy("count").agg(F.count("*").alias("words")).withColumn("until", words)
+             .where(F.col("until") <= at_most).agg(F.min("count")).first()[0])
+    return short.where(F.col("count") >= (least if least is not None else F.lit(None))).select("word", "ids")
+
+
 def encode(docs: DataFrame, tokenizer: WordTokenizer, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """``doc_id`` and ``ids`` of every document, one row each.
 
@@ -85,8 +96,7 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, frequent_words: int = FREQ
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     table = word_table(texts, tokenizer)
-    frequent = (table.where(F.octet_length("word") <= MAX_FREQUENT_BYTES)
-                .orderBy(F.desc("count"), "word").limit(frequent_words).select("word", "ids").toPandas())
+    frequent = _most_frequent(table, frequent_words).toPandas()
     known = docs.sparkSession.sparkContext.broadcast(
         dict(zip((w.encode() for w in frequent["word"]), map(bytes, frequent["ids"]))))
     del frequent

@@ -20,11 +20,13 @@ MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 PIECE_CHARS = 500  # at most 250 words, so that one byte can count them
 BLOCKS, BLOCK_BITS = 4, 14
+MAX_DISTANCE = 8     # bits that the fingerprints of similar pieces may differ in
+MIN_LETTERS = 4      # shorter words say little about a line and take no part in its fingerprint
 
 
 def normalised(line: Column) -> Column:
-    """Letters and digits in lower case, everything else a single space."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    """Lower case, with single spaces for white space and ASCII punctuation."""
+    return F.trim(F.regexp_replace(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
 
 
 def fingerprints(pieces: DataFrame) -> DataFrame:
@@ -36,7 +38,8 @@ def fingerprints(pieces: DataFrame) -> DataFrame:
     word_hash = F.xxhash64("word")
     every_byte = 0x0001010101010101
     counts = (
-        pieces.select("id", F.explode(F.split("piece", " ")).alias("word")).select("id", word_hash.alias("hash"))
+        pieces.select("id", F.explode(F.split("piece", " ")).alias("word"))
+        .where(F.octet_length("word") >= MIN_LETTERS).select("id", word_hash.alias("hash"))
         .groupBy("id").agg(
             F.count("*").alias("words"),
             *(F.sum(F.shiftrightunsigned("hash", j).bitwiseAND(F.lit(every_byte))).alias(f"bits{j}") for j in range(8))))
@@ -64,19 +67,23 @@ def similar_pieces(pieces: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     block = lambda i: F.shiftrightunsigned("fingerprint", i * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
     keys = [F.lit(n << 2 * BLOCK_BITS) + F.shiftleft(block(i), BLOCK_BITS) + block(j)
             for n, (i, j) in enumerate(combinations(range(BLOCKS), 2))]
-    buckets = fingerprints(pieces).select("id", F.explode(F.array(*keys)).alias("bucket"))
     bucket = Window.partitionBy("bucket")
+    first = bucket.orderBy("id")
     members = stored(
-        buckets.withColumn("first", F.min("id").over(bucket)).withColumn("members", F.count("*").over(bucket))
-        .where("members > 1").drop("members"), "line-buckets")
+        fingerprints(pieces).select("id", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+        .withColumn("first", F.first("id").over(first)).withColumn("first_print", F.first("fingerprint").over(first))
+        .withColumn("members", F.count("*").over(bucket)).where("members > 1").drop("members"), "line-buckets")
+    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_DISTANCE
     texts = pieces.select("id", "piece")
-    to_first = members.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    close = stored(_alike(to_first, texts, min_similarity), "line-links")
-    apart = (members.where("id != first")
-             .join(close, (F.col("id") == F.col("a")) & (F.col("first") == F.col("b")), "left_anti")
-             .select("bucket", F.col("id").alias("a")))
-    others = (apart.join(members.where("id != first").select("bucket", F.col("id").alias("b")), "bucket")
-              .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    rest = members.where("id != first")
+    close = stored(_alike(
+        rest.where(near("fingerprint", "first_print")).select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(),
+        texts, min_similarity), "line-links")
+    apart = (rest.join(close, (F.col("id") == F.col("a")) & (F.col("first") == F.col("b")), "left_anti")
+             .select("bucket", F.col("id").alias("a"), F.col("fingerprint").alias("a_print")))
+    others = (apart.join(rest.select("bucket", F.col("id").alias("b"), F.col("fingerprint").alias("b_print")), "bucket")
+              .where((F.col("a") != F.col("b")) & near("a_print", "b_print"))
+              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return close.union(_alike(others, texts, min_similarity))
 
 
@@ -100,18 +107,18 @@ def repeated_lines(docs: DataFrame, row: str, min_similarity: float = MIN_SIMILA
     lines = docs.select(F.col(row).alias("row"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line", "text"))
     pieces = (
         lines.select("row", "line", normalised(F.col("text")).alias("text"))
-        .where(F.regexp_count("text", F.lit(" ")) >= MIN_WORDS - 1)
+        .where(F.col("text").rlike(rf"^(\S+ ){{{MIN_WORDS - 1}}}"))
         .select("row", "line", F.explode(
             F.when(F.length("text") <= PIECE_CHARS, F.array("text"))
             .otherwise(F.regexp_extract_all("text", F.lit(f".{{1,{PIECE_CHARS}}}"), F.lit(0)))).alias("piece"))
         .select("row", "line", F.trim("piece").alias("piece")).withColumn("id", F.xxhash64("piece")))
-    distinct = stored(
-        pieces.groupBy("id", "piece").agg(F.min(F.struct("row", "line")).alias("first")), "line-pieces")
+    distinct = stored(pieces.select("id", "piece").distinct(), "line-pieces")
     roots = components(similar_pieces(distinct, min_similarity)).withColumnRenamed("node", "id")
-    rooted = distinct.select("id", "first").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    kept = rooted.select("id", "root").join(firsts, "root").select("id", "first").distinct()
-    return (pieces.select("row", "line", "id").join(kept, "id")
+    places = stored(
+        pieces.select("row", "line", "id").join(roots, "id", "left")
+        .select("row", "line", F.coalesce("root", "id").alias("root")), "line-places")
+    firsts = places.groupBy("root").agg(F.min(F.struct("row", "line")).alias("first"))
+    return (places.join(firsts, "root")
             .groupBy("row", "line").agg(F.bool_or(F.struct("row", "line") == F.col("first")).alias("stays"))
             .where("not stays").groupBy("row").agg(F.sort_array(F.collect_list("line")).alias("lines")))
 
