@@ -20,7 +20,7 @@ MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 PIECE_CHARS = 500  # at most 250 words, so that one byte can count them
 BLOCKS, BLOCK_BITS = 4, 14
-MAX_DISTANCE = 8     # bits that the fingerprints of similar pieces may differ in
+MAX_DISTANCE = 6     # bits that the fingerprints of similar pieces may differ in
 MIN_LETTERS = 4      # shorter words say little about a line and take no part in its fingerprint
 
 
@@ -30,7 +30,7 @@ def normalised(line: Column) -> Column:
 
 
 def fingerprints(pieces: DataFrame) -> DataFrame:
-    """``id`` and 56-bit ``fingerprint`` of every piece of text.
+    """``id``, ``count`` and 56-bit ``fingerprint`` of every piece of text.
 
     A bit is set if it is set in over half of the words' hashes. Eight sums
     count all bits at once: each holds seven counters of one byte.
@@ -38,9 +38,10 @@ def fingerprints(pieces: DataFrame) -> DataFrame:
     word_hash = F.xxhash64("word")
     every_byte = 0x0001010101010101
     counts = (
-        pieces.select("id", F.explode(F.split("piece", " ")).alias("word"))
-        .where(F.octet_length("word") >= MIN_LETTERS).select("id", word_hash.alias("hash"))
+        pieces.select("id", "count", F.explode(F.split("piece", " ")).alias("word"))
+        .where(F.octet_length("word") >= MIN_LETTERS).select("id", "count", word_hash.alias("hash"))
         .groupBy("id").agg(
+            F.max("count").alias("count"),
             F.count("*").alias("words"),
             *(F.sum(F.shiftrightunsigned("hash", j).bitwiseAND(F.lit(every_byte))).alias(f"bits{j}") for j in range(8))))
     # Counters move to lanes of two bytes, where adding the right number
@@ -54,25 +55,26 @@ def fingerprints(pieces: DataFrame) -> DataFrame:
             full = (counter + over_half).bitwiseAND(F.lit(top))
             move = 14 - first - j
             bits.append(F.shiftrightunsigned(full, move) if move >= 0 else F.shiftleft(full, -move))
-    return counts.select("id", reduce(Column.bitwiseOR, bits).bitwiseAND(F.lit((1 << 56) - 1)).alias("fingerprint"))
+    return counts.select("id", "count", reduce(Column.bitwiseOR, bits).bitwiseAND(F.lit((1 << 56) - 1)).alias("fingerprint"))
 
 
 def similar_pieces(pieces: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar pieces among candidates.
 
-    Within a bucket, every piece is compared with one of them. Only those
-    that differ from it are compared with all others of the bucket, so a large
-    group of near-copies costs one comparison for each.
+    Within a bucket, every piece is compared with the most frequent one, which
+    is usually what the others were copied from. Only those that differ from
+    it are compared with all others of the bucket, so a large group of
+    near-copies costs one comparison for each.
     """
     block = lambda i: F.shiftrightunsigned("fingerprint", i * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
     keys = [F.lit(n << 2 * BLOCK_BITS) + F.shiftleft(block(i), BLOCK_BITS) + block(j)
             for n, (i, j) in enumerate(combinations(range(BLOCKS), 2))]
     bucket = Window.partitionBy("bucket")
-    first = bucket.orderBy("id")
+    first = bucket.orderBy(F.desc("count"), "id")
     members = stored(
-        fingerprints(pieces).select("id", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+        fingerprints(pieces).select("id", "fingerprint", "count", F.explode(F.array(*keys)).alias("bucket"))
         .withColumn("first", F.first("id").over(first)).withColumn("first_print", F.first("fingerprint").over(first))
-        .withColumn("members", F.count("*").over(bucket)).where("members > 1").drop("members"), "line-buckets")
+        .withColumn("members", F.count("*").over(bucket)).where("members > 1").drop("members", "count"), "line-buckets")
     near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_DISTANCE
     texts = pieces.select("id", "piece")
     rest = members.where("id != first")
@@ -104,15 +106,15 @@ def repeated_lines(docs: DataFrame, row: str, min_similarity: float = MIN_SIMILA
     line is compared in pieces of up to 500 characters, and goes only if none
     of its pieces is the first of its group.
     """
-    lines = docs.select(F.col(row).alias("row"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line", "text"))
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), normalised)
     pieces = (
-        lines.select("row", "line", normalised(F.col("text")).alias("text"))
+        docs.select(F.col(row).alias("row"), F.posexplode(lines).alias("line", "text"))
         .where(F.col("text").rlike(rf"^(\S+ ){{{MIN_WORDS - 1}}}"))
         .select("row", "line", F.explode(
             F.when(F.length("text") <= PIECE_CHARS, F.array("text"))
             .otherwise(F.regexp_extract_all("text", F.lit(f".{{1,{PIECE_CHARS}}}"), F.lit(0)))).alias("piece"))
         .select("row", "line", F.trim("piece").alias("piece")).withColumn("id", F.xxhash64("piece")))
-    distinct = stored(pieces.select("id", "piece").distinct(), "line-pieces")
+    distinct = stored(pieces.groupBy("id", "piece").count(), "line-pieces")
     roots = components(similar_pieces(distinct, min_similarity)).withColumnRenamed("node", "id")
     places = stored(
         pieces.select("row", "line", "id").join(roots, "id", "left")
