@@ -1,10 +1,10 @@
 """Byte-pair encoding through a table of distinct words.
 
-Spark splits all texts into words and counts them; each distinct word is
-encoded once. The most frequent words, most of all text, go to every task as a
-table of bounded size. The many rare ones are joined by word, and their ids
-come back to their position in the text. Decoding looks every id up in the
-vocabulary's table of pieces.
+Spark splits all texts into words and counts the distinct ones. The most
+frequent, which make up most of all text, are encoded once, and every task gets
+them as a table of bounded size. Their ids are put at the words' positions in
+the text. Words outside the table hardly repeat, so they are encoded where they
+stand. Decoding looks every id up in the vocabulary's table of pieces.
 """
 
 from __future__ import annotations
@@ -50,7 +50,8 @@ class WordTokenizer:
 
     def encode(self, words: list[str]) -> list[bytes]:
         """Ids of each word as little-endian unsigned 32-bit integers."""
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch(words, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes()
+                for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
 
     def pieces(self) -> np.ndarray:
         """The vocabulary's pieces, at the place of their id."""
@@ -61,27 +62,29 @@ class WordTokenizer:
         return table
 
 
-def word_table(texts: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
-    """``word``, ``count`` and ``ids`` of every distinct word in ``text``."""
-    counts = (texts.select(F.explode(F.split("text", WHITE_SPACE)).alias("word")).where("word != ''")
-              .groupBy("word").count())
+def word_table(texts: DataFrame, tokenizer: WordTokenizer, at_most: int) -> dict[bytes, bytes]:
+    """Ids of the most frequent words in ``text``, by word.
+
+    These are all words above the smallest count that no more than ``at_most``
+    words reach; long words are left out, so the table's size is bounded.
+    """
+    counts = stored(
+        texts.select(F.explode(F.split("text", WHITE_SPACE)).alias("word"))
+        .where((F.col("word") != "") & (F.octet_length("word") <= MAX_FREQUENT_BYTES)).groupBy("word").count(),
+        "word-counts")
+    # One row for each different count, of which there are few.
+    until = F.sum("words").over(Window.orderBy(F.desc("count")))
+    least = (counts.groupBy("count").agg(F.count("*").alias("words")).withColumn("until", until)
+             .where(F.col("until") <= at_most).agg(F.min("count")).first()[0])
+    if least is None:
+        return {}
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("ids", pa.array(tokenizer.encode(batch["word"].to_pylist()), pa.binary()))
 
-    return stored(counts.mapInArrow(encoded, "word string, count long, ids binary"), "word-table")
-
-
-def _most_frequent(table: DataFrame, at_most: int) -> DataFrame:
-    """All words above the smallest count that no more than ``at_most`` words
-    have or exceed; long words are left out."""
-    short = table.where(F.octet_length("word") <= MAX_FREQUENT_BYTES)
-    # One row for each different count, of which there are few.
-    words = F.sum("words").over(Window.orderBy(F.desc("count")))
-    least = (short.groupBy("count").agg(F.count("*").alias("words")).withColumn("until", words)
-             .where(F.col("until") <= at_most).agg(F.min("count")).first()[0])
-    return short.where(F.col("count") >= (least if least is not None else F.lit(None))).select("word", "ids")
+    frequent = counts.where(F.col("count") >= least).select("word").mapInArrow(encoded, "word string, ids binary").toPandas()
+    return dict(zip((w.encode() for w in frequent["word"]), map(bytes, frequent["ids"])))
 
 
 def encode(docs: DataFrame, tokenizer: WordTokenizer, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -90,90 +93,25 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, frequent_words: int = FREQ
     ``docs`` has ``doc_id`` and ``text``; null is the empty text, and a text
     without words has no ids. ``ids`` holds little-endian unsigned 32-bit
     integers, the same that the whole text gives when it is encoded at once.
-    ``frequent_words`` bounds the table that every task holds. Ids may be null
-    or repeat: rows are told apart by id and text, and where both are equal,
-    so are their ids.
+    ``frequent_words`` bounds the table that every task holds.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    table = word_table(texts, tokenizer)
-    frequent = _most_frequent(table, frequent_words).toPandas()
-    known = docs.sparkSession.sparkContext.broadcast(
-        dict(zip((w.encode() for w in frequent["word"]), map(bytes, frequent["ids"]))))
-    del frequent
-    keyed = texts.withColumn("text_key", F.xxhash64("text"))
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, positions, words = [], [], []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                for position, word in enumerate(text.encode().split()):
-                    if word not in known.value:
-                        rows.append(row)
-                        positions.append(position)
-                        words.append(word)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"].take(pa.array(rows, pa.int32())),
-                "text_key": batch["text_key"].take(pa.array(rows, pa.int32())),
-                "position": pa.array(positions, pa.int32()),
-                "word": pa.array(words, pa.binary()).cast(pa.string())})
-
-    def known_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = docs.sparkSession.sparkContext.broadcast(word_table(texts, tokenizer, frequent_words))
+
+    def all_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_known_ids(text, known.value) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "text_key": batch["text_key"],
-                "known": pa.array([ids for ids, _ in found], pa.binary()),
-                "gaps": pa.array([gaps for _, gaps in found], pa.list_(pa.int32()))})
-
-    @F.pandas_udf("binary")
-    def filled(known_part: pd.Series, gaps: pd.Series, rare: pd.Series) -> pd.Series:
-        return pd.Series([_fill(_unpacked(k), g, r) for k, g, r in zip(known_part, gaps, rare)], dtype=object)
-
-    key = f"doc_id {dict(docs.dtypes)['doc_id']}, text_key long"
-    rare = keyed.mapInArrow(rare_words, f"{key}, position int, word string")
-    placed = stored(rare.join(table.select("word", "ids"), "word").drop("word"), "rare-words")
-    fillings = (placed.groupBy(F.col("doc_id").alias("rare_id"), F.col("text_key").alias("rare_key"))
-                .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).alias("rare")))
-    partial = keyed.mapInArrow(known_ids, f"{key}, known binary, gaps array<int>")
-    same_row = F.col("doc_id").eqNullSafe(F.col("rare_id")) & (F.col("text_key") == F.col("rare_key"))
-    return partial.join(fillings, same_row, "left").select(
-        "doc_id", filled("known", "gaps", F.col("rare.ids")).alias("ids"))
-
-
-def _known_ids(text: str, known: dict[bytes, bytes]) -> tuple[bytes, list[int]]:
-    """Packed ids of a text's frequent words, and where ids are missing."""
-    found = list(map(known.get, text.encode().split()))
-    gaps, length, start = [], 0, 0
-    for i in (i for i, ids in enumerate(found) if ids is None):
-        length += sum(map(len, found[start:i]))
-        gaps.append(length)
-        start = i + 1
-    return _packed(b"".join(filter(None, found))), gaps
-
-
-def _packed(ids: bytes) -> bytes:
-    """Half the bytes where all ids are below 65,536; the first byte tells."""
-    wide = np.frombuffer(ids, "<u4")
-    if len(wide) and wide.max() > 0xFFFF:
-        return b"4" + ids
-    return b"2" + wide.astype("<u2").tobytes()
-
-
-def _unpacked(packed: bytes) -> bytes:
-    packed = bytes(packed)
-    return packed[1:] if packed[:1] == b"4" else np.frombuffer(packed, "<u2", offset=1).astype("<u4").tobytes()
-
-
-def _fill(known: bytes, gaps, rare) -> bytes:
-    """Put the ids of rare words into their gaps."""
-    if rare is None or not len(gaps):
-        return known
-    parts, start = [], 0
-    for at, ids in zip(gaps, rare, strict=True):
-        parts += known[start:at], bytes(ids)
-        start = at
-    parts.append(known[start:])
-    return b"".join(parts)
+            ids = [_ids(text.as_py().encode().split(), known.value, tokenizer) for text in batch["text"]]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+
+    return texts.mapInArrow(all_ids, f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary")
+
+
+def _ids(words: list[bytes], known: dict[bytes, bytes], tokenizer: WordTokenizer) -> bytes:
+    found = list(map(known.get, words))
+    gaps = [i for i, ids in enumerate(found) if ids is None]
+    for i, ids in zip(gaps, tokenizer.encode([words[i].decode() for i in gaps])):
+        found[i] = ids
+    return b"".join(found)
 
 
 def decode(ids: Column, tokenizer: WordTokenizer) -> Column:
