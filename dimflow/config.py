@@ -33,8 +33,8 @@ SINK_NAME_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]*$"
 class SyncConfig:
     """Which events the sync admits and where its rules come from."""
 
-    business_db: str = "marketing"
-    config_db: str = "marketing_config"
+    business_db: str
+    config_db: str
     rule_table: str = "table_process_dim"
     # Keep only the columns a rule lists. False writes every column of the
     # row image, as a sync without projection would.
@@ -48,6 +48,3 @@ class SyncConfig:
     @property
     def admitted_databases(self) -> tuple[str, str]:
         return (self.business_db, self.config_db)
-
-
-DEFAULT_CONFIG = SyncConfig()

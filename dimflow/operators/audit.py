@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimflow.config import BOOTSTRAP_COMPLETE, BOOTSTRAP_INSERT, BOOTSTRAP_START, DEFAULT_CONFIG, UPDATE, SyncConfig
+from dimflow.config import BOOTSTRAP_COMPLETE, BOOTSTRAP_INSERT, BOOTSTRAP_START, UPDATE, SyncConfig
 from dimflow.functions import json_values as J
 from dimflow.functions.times import epoch_to_ntz, seconds_between
 from dimflow.operators import envelope as E
@@ -54,7 +54,7 @@ def malformed(parsed: DataFrame) -> DataFrame:
     )
 
 
-def database_filter(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def database_filter(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     keep = parsed.where(F.col("parsed") & E.database_ok(config))
     return _distinct(keep, "database", "table_name").select("partition", "offset", "database", "table_name")
 
@@ -69,7 +69,7 @@ def empty_filter(parsed: DataFrame) -> DataFrame:
     return _distinct(keep, "n_data").select("partition", "offset", "n_data")
 
 
-def admitted_records(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def admitted_records(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     """Admitted records, original columns plus database, table_name, type."""
     keep = E.admit(parsed, config)
     return _distinct(keep, "key", "value", "database", "table_name", "type").select(
@@ -77,7 +77,7 @@ def admitted_records(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) ->
     )
 
 
-def type_counts(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def type_counts(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     """Per change type as sent: records and how many pass admission."""
     recs = _distinct(parsed.where(F.col("parsed")), "type", E.admitted(config).alias("_admitted"))
     return recs.groupBy("type").agg(
@@ -90,7 +90,7 @@ def _admitted_distinct(parsed: DataFrame, config: SyncConfig, *columns) -> DataF
     return _distinct(E.admit(parsed, config), *columns)
 
 
-def change_counts(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def change_counts(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     """Hourly admitted events per database, table and type (source time)."""
     recs = _admitted_distinct(parsed, config, "database", "table_name", "type", "ts")
     hour = epoch_to_timestamp(F.floor(F.col("ts") / HOUR) * HOUR)
@@ -124,7 +124,7 @@ def bootstrap_runs(parsed: DataFrame) -> DataFrame:
 # -- arrival delay ----------------------------------------------------------
 
 
-def lags(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def lags(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     """Admitted events with a table and a numeric source time, with
     ``lag``: broker time minus source time, in seconds."""
     recs = _admitted_distinct(parsed, config, "table_name", "ts", "timestamp").where(
@@ -133,7 +133,7 @@ def lags(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     return recs.withColumn("lag", seconds_between(F.col("timestamp"), F.col("ts")))
 
 
-def arrival_lag(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def arrival_lag(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     return lags(parsed, config).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("lag").alias("min_lag"),
@@ -143,7 +143,7 @@ def arrival_lag(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataF
     )
 
 
-def lag_quantiles(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG, accuracy: int = 10_000) -> DataFrame:
+def lag_quantiles(parsed: DataFrame, config: SyncConfig, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of the lag per table. Rank error is at
     most 1/accuracy of the table's events; each value is an observed lag."""
     q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
@@ -155,22 +155,20 @@ def lag_quantiles(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG, accura
 # -- keys -------------------------------------------------------------------
 
 
-def keyed_changes(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG, include_rules: bool = True) -> DataFrame:
+def keyed_changes(parsed: DataFrame, config: SyncConfig, include_rules: bool = True) -> DataFrame:
     """Admitted events of the business database with a non-null ``id``:
     partition, offset, table_name, row_key (cell text of id), ts, timestamp."""
-    recs = E.admit(parsed, config).where(
-        (F.col("database") == config.business_db) & F.col("table_name").isNotNull()
-    )
+    recs = E.admit(parsed, config).where(F.col("database") == config.business_db)
     if not include_rules:
-        recs = recs.where(F.col("table_name") != config.rule_table)
+        recs = recs.where(~F.col("table_name").eqNullSafe(F.lit(config.rule_table)))
     keyed = recs.select("topic", "partition", "offset", "table_name", id_text(F.col("data")).alias("row_key"), "ts",
                         "timestamp")
     return E.distinct_records(keyed.where(F.col("row_key").isNotNull()))
 
 
-def distinct_keys(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG, rsd: float = 0.01) -> DataFrame:
+def distinct_keys(parsed: DataFrame, config: SyncConfig, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct changed rows per table (HyperLogLog++)."""
-    return keyed_changes(parsed, config).groupBy("table_name").agg(
+    return keyed_changes(parsed, config).where(F.col("table_name").isNotNull()).groupBy("table_name").agg(
         F.approx_count_distinct("row_key", rsd).cast("double").alias("approx_keys")
     )
 
@@ -181,7 +179,7 @@ def _key_counts(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     )
 
 
-def hot_keys_topk(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG, k: int = 10) -> DataFrame:
+def hot_keys_topk(parsed: DataFrame, config: SyncConfig, k: int = 10) -> DataFrame:
     """The ``k`` most changed source rows with their share of keyed changes."""
     counts = _key_counts(parsed, config)
     total = counts.agg(F.sum("events")).first()[0] or 0
@@ -194,7 +192,7 @@ def hot_keys_topk(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG, k: int
     )
 
 
-def heavy_hitters(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG, fraction: float = 0.01) -> DataFrame:
+def heavy_hitters(parsed: DataFrame, config: SyncConfig, fraction: float = 0.01) -> DataFrame:
     """Source rows with at least ``fraction`` of all keyed changes.
 
     Counts are exact: per-key counting combines map-side, so the shuffle is
@@ -207,7 +205,7 @@ def heavy_hitters(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG, fracti
     )
 
 
-def key_changes(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def key_changes(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     """Updates whose old image holds a different ``id`` than the new one."""
     ups = E.admit(parsed, config).where(F.col("type") == UPDATE)
     old_key = id_text(F.col("old"))
@@ -218,7 +216,7 @@ def key_changes(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataF
     return recs.where(changed).select("partition", "offset", "table_name", "old_key", "new_key")
 
 
-def null_updates(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def null_updates(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     """Columns an update sets to null while the old image had a value."""
     ups = E.admit(parsed, config).where((F.col("type") == UPDATE) & F.col("old").isNotNull())
     nulls = F.map_filter(F.col("data"), lambda k, v: J.is_json_null(v))
@@ -259,7 +257,7 @@ def redelivery(records: DataFrame) -> DataFrame:
     )
 
 
-def late_events(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def late_events(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     """Events older (by source time) than an earlier-arrived event of the same row."""
     keyed = keyed_changes(parsed, config).where(F.col("ts").isNotNull())
     scanned = prior_max(keyed, ["table_name", "row_key"], "ts")
@@ -271,7 +269,7 @@ def late_events(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataF
     )
 
 
-def schema_drift(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def schema_drift(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     """Columns seen per table: events carrying them, null count, first arrival."""
     recs = E.admit(parsed, config).where(F.col("table_name").isNotNull())
     cols = E.distinct_records(recs.select("topic", "partition", "offset", "table_name", "timestamp", "data")).select(

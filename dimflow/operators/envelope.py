@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.config import BOOTSTRAP_COMPLETE, BOOTSTRAP_START, DEFAULT_CONFIG, SyncConfig
+from dimflow.config import BOOTSTRAP_COMPLETE, BOOTSTRAP_START, SyncConfig
 from dimflow.functions import json_values as J
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -114,7 +114,7 @@ def may_name_table(names: Iterable[str]) -> Column:
     return test
 
 
-def database_ok(config: SyncConfig = DEFAULT_CONFIG) -> Column:
+def database_ok(config: SyncConfig) -> Column:
     """Database is exactly the business or the configuration database; a
     missing database is not."""
     return F.coalesce(F.col("database").isin(*config.admitted_databases), F.lit(False))
@@ -131,18 +131,18 @@ def has_data() -> Column:
     return F.coalesce(F.col("n_data") > 0, F.lit(False))
 
 
-def admitted(config: SyncConfig = DEFAULT_CONFIG) -> Column:
+def admitted(config: SyncConfig) -> Column:
     """All admission checks together, on parsed records."""
     return F.col("parsed") & database_ok(config) & not_marker() & has_data()
 
 
-def admit(parsed: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def admit(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     """Keep well-formed change events of the admitted databases, without
     markers or empty row images."""
     return parsed.where(admitted(config))
 
 
-def admission_reason(config: SyncConfig = DEFAULT_CONFIG) -> Column:
+def admission_reason(config: SyncConfig) -> Column:
     """The first admission check a parsed record fails, or null if admitted."""
     return (
         F.when(~F.col("parsed"), F.lit("malformed"))

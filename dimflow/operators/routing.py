@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.config import DEFAULT_CONFIG, DELETE, SyncConfig
+from dimflow.config import DELETE, SyncConfig
 from dimflow.functions import json_values as J
 
 UPSERT = "upsert"
@@ -18,7 +18,7 @@ REJECT_NO_ROW_KEY = "no_row_key"
 REJECT_MISSING_SINK = "missing_sink"
 
 
-def data_events(admitted: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def data_events(admitted: DataFrame, config: SyncConfig) -> DataFrame:
     """Admitted events that are not rule changes and name a table."""
     return admitted.where(F.col("table_name").isNotNull() & (F.col("table_name") != config.rule_table))
 

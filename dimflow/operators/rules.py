@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from dimflow.config import (
     BOOTSTRAP_INSERT,
-    DEFAULT_CONFIG,
     DELETE,
     RULE_FIELDS,
     RULE_FIELDS_CAMEL,
@@ -69,7 +68,7 @@ def _bind(data: Column, snake: str, camel: str) -> Column:
     )
 
 
-def decode_rule_events(admitted: DataFrame, config: SyncConfig = DEFAULT_CONFIG, batch: Column | None = None) -> DataFrame:
+def decode_rule_events(admitted: DataFrame, config: SyncConfig, batch: Column | None = None) -> DataFrame:
     """Admitted change events of the rule table, bound to rule fields.
 
     Only events whose table is exactly the rule table are rules, from either

@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.config import DEFAULT_CONFIG, DELETE, SyncConfig
+from dimflow.config import DELETE, SyncConfig
 from dimflow.operators import envelope as E
 from dimflow.operators import routing as R
 from dimflow.operators.fold import CELL_COLUMNS, fold_mutations, seq_of
@@ -51,7 +51,7 @@ class SyncPlan:
         initial_cells: DataFrame | None = None,
         seed_batch: int = 0,
         share_parse: bool = False,
-        config: SyncConfig = DEFAULT_CONFIG,
+        config: SyncConfig,
     ):
         if "batch" not in records.columns:
             records = records.withColumn("batch", F.lit(0).cast("long"))

@@ -10,20 +10,43 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dimflow.config import DEFAULT_CONFIG, SyncConfig
+from dimflow.config import SyncConfig
 from dimflow.operators import envelope as E
 from dimflow.plans.sync import SyncPlan
 from dimflow.sources import tables as T
 
 
+CONFIG_SUFFIX = "_config"
+
+
+def config_of(records: DataFrame, **settings) -> SyncConfig:
+    """The databases that a stored feed is about.
+
+    Rules are changed in the configuration database, which is named like the
+    business database with a suffix; of several such databases, the one with
+    most rule changes counts. ``settings`` are further fields of the result.
+    """
+    changes = E.parse_records(records.where(F.col("value").contains(f'"{T.RULE_TABLE}"'))).where(
+        (F.col("table_name") == T.RULE_TABLE) & F.col("database").endswith(CONFIG_SUFFIX))
+    found = changes.groupBy("database").count().orderBy(F.desc("count"), "database").first()
+    if found is None:
+        raise ValueError("the feed has no rule changes to tell its databases from; pass a SyncConfig")
+    return SyncConfig(found.database.removesuffix(CONFIG_SUFFIX), found.database, **settings)
+
+
 class Feed:
     """The topic and rule table of one folder, parsed lazily."""
 
-    def __init__(self, spark: SparkSession, folder: str, config: SyncConfig = DEFAULT_CONFIG):
+    def __init__(self, spark: SparkSession, folder: str, **settings):
         self.spark = spark
         self.folder = folder
-        self.config = config
+        self.settings = settings
+
+    @cached_property
+    def config(self) -> SyncConfig:
+        return config_of(self.records, **self.settings)
 
     def table(self, name: str) -> DataFrame:
         return T.read_table(self.spark, self.folder, name)
@@ -49,8 +72,14 @@ class Feed:
         return SyncPlan(self.records, config=self.config, **kwargs)
 
 
+def parsed_feed(spark: SparkSession, folder: str) -> tuple[DataFrame, SyncConfig]:
+    """What the audits take: the parsed records and the feed's databases."""
+    feed = Feed(spark, folder)
+    return feed.parsed, feed.config
+
+
 def distinct_routed(plan: SyncPlan) -> DataFrame:
     """Routed events, one per record position."""
-    return plan.routed.dropDuplicates(["batch", "partition", "offset"])
+    return plan.routed.dropDuplicates(["batch", "topic", "partition", "offset"])
 
 

@@ -79,16 +79,18 @@ def dim_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_route_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Routed events that cannot be written: no row key, or the sink table is gone."""
-    routed = distinct_routed(Feed(spark, folder).plan)
-    return routed.where(~F.col("written")).select("partition", "offset", "source_table", "sink_table", "reason")
+    rejects = distinct_routed(Feed(spark, folder).plan).where(~F.col("written"))
+    path = f"{new_work_dir(spark, 'route-rejects')}/quarantine"
+    rejects.select("topic", "partition", "offset", "source_table", "sink_table", "reason").write.parquet(path)
+    return spark.read.parquet(path).drop("topic")
 
 
 # -- the sync -------------------------------------------------------------------
 
 
-def sync_into_new_store(spark: SparkSession, folder: str, config: SyncConfig | None = None):
+def sync_into_new_store(spark: SparkSession, folder: str, ):
     """Run the whole feed as one batch into a fresh store; returns (store, report)."""
-    feed = Feed(spark, folder) if config is None else Feed(spark, folder, config)
+    feed = Feed(spark, folder)
     store = DimensionStore(spark, new_work_dir(spark, "dims"))
     report = apply_batch(store, feed.records, 0, seed_rules=feed.rule_rows, config=feed.config)
     return store, report
@@ -102,7 +104,7 @@ def dim_sync_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_sync_unprojected(spark: SparkSession, folder: str) -> DataFrame:
     """The sync writing every column of each row image, not only the listed ones."""
-    return Feed(spark, folder, SyncConfig(project_columns=False)).plan.cells()
+    return Feed(spark, folder, project_columns=False).plan.cells()
 
 
 def dim_fanout(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +196,7 @@ def dim_as_of_offset(spark: SparkSession, folder: str) -> DataFrame:
     before = feed.records.join(cuts, ["topic", "partition"]).where(
         F.col("offset") < F.col("_cut")
     ).drop("_cut")
-    return SyncPlan(before, seed_rules=feed.rule_rows).cells()
+    return SyncPlan(before, seed_rules=feed.rule_rows, config=feed.config).cells()
 
 
 def dim_deleted_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,18 +252,18 @@ def dim_stale_rows(spark: SparkSession, folder: str) -> DataFrame:
     return stale.groupBy("sink_table", "row_key").agg(F.count(F.lit(1)).alias("n_cells"))
 
 
-def replay_batches(records: DataFrame, rule_rows: DataFrame, window_seconds: int = 3600) -> SyncPlan:
+def replay_batches(records: DataFrame, rule_rows: DataFrame, config: SyncConfig, window_seconds: int = 3600) -> SyncPlan:
     """The feed cut into time buckets of broker time, applied bucket after bucket."""
     start = records.agg(F.min(ntz_to_epoch_micros(F.col("timestamp")))).first()[0]
     since = ntz_to_epoch_micros(F.col("timestamp")) - F.lit(start)
     bucketed = records.withColumn("batch", F.floor(since / F.lit(window_seconds * 1_000_000)).cast("long"))
-    return SyncPlan(bucketed, seed_rules=rule_rows, seed_batch=0)
+    return SyncPlan(bucketed, seed_rules=rule_rows, seed_batch=0, config=config)
 
 
 def dim_replay_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The feed replayed as hourly micro-batches, rules and tables carried over; final cells."""
     feed = Feed(spark, folder)
-    return replay_batches(feed.records, feed.rule_rows).cells()
+    return replay_batches(feed.records, feed.rule_rows, feed.config).cells()
 
 
 def dim_mutation_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimflow.operators import audit as A
-from dimflow.queries.common import Feed
+from dimflow.queries.common import Feed, parsed_feed
 from dimflow.sources import tables as T
 from dimflow.sources.topic import from_offsets
 
@@ -22,7 +22,7 @@ def cdc_drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_filter_database(spark: SparkSession, folder: str) -> DataFrame:
     """Events of the business or configuration database (exact, case-sensitive)."""
-    return A.database_filter(Feed(spark, folder).parsed)
+    return A.database_filter(*parsed_feed(spark, folder))
 
 
 def cdc_filter_markers(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,17 +37,17 @@ def cdc_filter_empty(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_admit(spark: SparkSession, folder: str) -> DataFrame:
     """The admission filter: well-formed events of the two databases, no markers, non-empty images."""
-    return A.admitted_records(Feed(spark, folder).parsed)
+    return A.admitted_records(*parsed_feed(spark, folder))
 
 
 def cdc_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per change type and how many pass admission."""
-    return A.type_counts(Feed(spark, folder).parsed)
+    return A.type_counts(*parsed_feed(spark, folder))
 
 
 def cdc_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly admitted events per database, table and type."""
-    return A.change_counts(Feed(spark, folder).parsed)
+    return A.change_counts(*parsed_feed(spark, folder))
 
 
 def cdc_ddl_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,37 +62,37 @@ def cdc_bootstrap_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Delay between source change and topic arrival, per table."""
-    return A.arrival_lag(Feed(spark, folder).parsed)
+    return A.arrival_lag(*parsed_feed(spark, folder))
 
 
 def cdc_lag_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50/p90/p99 of the arrival delay per table."""
-    return A.lag_quantiles(Feed(spark, folder).parsed)
+    return A.lag_quantiles(*parsed_feed(spark, folder))
 
 
 def cdc_distinct_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct changed rows per table."""
-    return A.distinct_keys(Feed(spark, folder).parsed)
+    return A.distinct_keys(*parsed_feed(spark, folder))
 
 
 def cdc_hot_keys_topk(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most often changed source rows and their share."""
-    return A.hot_keys_topk(Feed(spark, folder).parsed)
+    return A.hot_keys_topk(*parsed_feed(spark, folder))
 
 
 def cdc_hot_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Source rows taking at least one percent of all keyed changes."""
-    return A.heavy_hitters(Feed(spark, folder).parsed)
+    return A.heavy_hitters(*parsed_feed(spark, folder))
 
 
 def cdc_key_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Updates that change the key column, leaving the old row behind."""
-    return A.key_changes(Feed(spark, folder).parsed)
+    return A.key_changes(*parsed_feed(spark, folder))
 
 
 def cdc_null_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Updates that set a column to null, which the sync does not store."""
-    return A.null_updates(Feed(spark, folder).parsed)
+    return A.null_updates(*parsed_feed(spark, folder))
 
 
 def cdc_redelivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,12 +102,12 @@ def cdc_redelivery(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events that arrive after a newer change of the same source row."""
-    return A.late_events(Feed(spark, folder).parsed)
+    return A.late_events(*parsed_feed(spark, folder))
 
 
 def cdc_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Columns per table with first appearance and null counts."""
-    return A.schema_drift(Feed(spark, folder).parsed)
+    return A.schema_drift(*parsed_feed(spark, folder))
 
 
 def partition_offsets(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,33 +1,3 @@
 -- Admitted events: standard JSON objects of the two databases, no markers, non-empty row image.
-WITH r AS (
-  SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM cdc_log
-), j AS (
-  SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS doc FROM r
-), p AS (
-  SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS parsed FROM j
-), e AS (
-  SELECT *,
-         CASE WHEN parsed AND json_type(doc, '$.database') = 'VARCHAR' THEN json_extract_string(doc, '$.database') END AS database,
-         CASE WHEN parsed AND json_type(doc, '$.table') = 'VARCHAR' THEN json_extract_string(doc, '$.table') END AS table_name,
-         CASE WHEN parsed AND json_type(doc, '$.type') = 'VARCHAR' THEN json_extract_string(doc, '$.type') END AS type,
-         CASE WHEN parsed AND json_type(doc, '$.ts') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract_string(doc, '$.ts') AS DOUBLE) END AS ts,
-         CASE WHEN parsed THEN json_type(doc, '$.data') END AS data_kind,
-         CASE WHEN parsed AND json_type(doc, '$.data') = 'VARCHAR' THEN json_extract_string(doc, '$.data') END AS data_text
-  FROM p
-), d AS (
-  SELECT *,
-         CASE WHEN data_kind = 'OBJECT' THEN json_extract(doc, '$.data')
-              WHEN data_kind = 'VARCHAR' AND json_valid(data_text)
-                   AND json_type(CASE WHEN json_valid(data_text) THEN data_text END::JSON) = 'OBJECT'
-                THEN CASE WHEN json_valid(data_text) THEN data_text END::JSON
-         END AS data
-  FROM e
-), a AS (
-  SELECT *,
-         coalesce(len(json_keys(data)), 0) AS n_data,
-         parsed AND coalesce(database IN ('marketing', 'marketing_config'), false)
-           AND type IS DISTINCT FROM 'bootstrap-start' AND type IS DISTINCT FROM 'bootstrap-complete'
-           AND coalesce(len(json_keys(data)), 0) > 0 AS admitted
-  FROM d
-)
+-- Reads the parsed events of events.sql.
 SELECT key, value, topic, "partition", "offset", database, table_name, type FROM a WHERE admitted

@@ -1,13 +1,14 @@
 """Session settings and the shared scratch area of a job.
 
 Jobs cut lineage and keep their tables under the folder the cluster names in
-``spark.checkpoint.dir``. Only when that is unset (a laptop or a test run) do
-we pick a fresh local folder and set it.
+``spark.checkpoint.dir``. Where all of Spark runs in one process, a fresh local
+folder does when it is unset; on a cluster that is an error.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -46,11 +47,13 @@ def build_session(master: str = "local[*]", app_name: str = "dimflow", shuffle_p
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset a new
-    local folder is created and registered, which is only right for local runs.
+    Reads ``spark.checkpoint.dir`` from the session. When it is unset and
+    executors may run elsewhere, there is no folder that all of them share.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="dimflow-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)

@@ -1,6 +1,6 @@
 """Dimension tables in the Spark catalog, kept as per-batch deltas.
 
-Each sink table is a managed Parquet table in one catalog database, with
+Each sink table is a Parquet table in one catalog database, with
 the column families it was created with kept as a table property. A table
 holds, per batch, the cells that batch wrote and a tombstone for every row
 the batch deleted:
@@ -11,8 +11,7 @@ A batch overwrites only its own partition, so write cost follows the batch
 size and re-running a failed batch replaces what its first attempt wrote.
 Reading folds the partitions: a row's cells are those written in or after
 its last tombstone's batch, and each cell takes its value from the latest
-batch. Dropping a table is ``DROP TABLE`` on a managed table, so the catalog
-removes its data and a later create starts empty.
+batch. Dropping a table empties it first, so a later create starts empty.
 
 A second database holds the job's own state per batch: the rules in force,
 the sink tables that exist, and quarantined records.
@@ -20,7 +19,7 @@ the sink tables that exist, and quarantined records.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -37,6 +36,7 @@ STATE_SCHEMA = (
     "sink_row_key string, batch bigint"
 )
 QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, reason string, batch bigint"
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -66,10 +66,9 @@ class DimensionStore:
     def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.namespace = namespace or f"dim_{uuid.uuid4().hex[:10]}"
+        # Named after the folder, so that a new process finds the same tables.
+        self.namespace = namespace or f"dim_{hashlib.sha256(self.root.encode()).hexdigest()[:10]}"
         self.control = f"{self.namespace}_state"
-        # Overwrites replace only the batch partitions they write.
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         # The state this object committed last, so a running job does not
         # read it back from the table before every batch.
         self._last_state: StoreState | None = None
@@ -85,20 +84,34 @@ class DimensionStore:
             )
             if _path_exists(spark, location):
                 spark.sql(f"ALTER TABLE {_q(self.control)}.{name} RECOVER PARTITIONS")
+        self._register_committed()
+
+    def _register_committed(self) -> None:
+        """Make sink tables of the committed state known to a catalog that
+        doesn't have them, as in a new process."""
+        state = self.load_state()
+        if state is None:
+            return
+        families = {r.sink_table: r.families for r in state.rules.select("sink_table", "families").collect()}
+        for row in state.tables.collect():
+            new = self.create(row.sink_table, families.get(row.sink_table) or [])
+            if new and _path_exists(self.spark, self._folder(row.sink_table)):
+                self.spark.sql(f"ALTER TABLE {self.qualified(row.sink_table)} RECOVER PARTITIONS")
 
     # -- catalog -------------------------------------------------------------
 
     def qualified(self, name: str) -> str:
         return f"{_q(self.namespace)}.{_q(name)}"
 
+    def _folder(self, name: str) -> str:
+        return f"{self.root}/{self.namespace}/{name.lower()}"
+
     def _overwrite_partition(self, table: str, batch: int, rows: DataFrame, columns: list[str]) -> None:
         """Replace partition ``batch`` of ``table`` with ``rows``; other batches stay.
-
-        Relies on dynamic partition overwrite, which the store turns on for
-        its session: only partitions present in ``rows`` are replaced.
-        """
-        out = rows.select(*columns, F.lit(int(batch)).cast("long").alias("batch"))
-        out.write.insertInto(table, overwrite=True)
+"""
+        # A micro-batch has a session of its own, which alone knows its frames.
+        rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch = {int(batch)}) SELECT * FROM {{rows}}",
+                              rows=rows.select(*columns))
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
@@ -117,7 +130,7 @@ class DimensionStore:
         fams = ",".join(families).replace("'", "")
         self.spark.sql(
             f"CREATE TABLE {self.qualified(name)} ({CELL_SCHEMA}) USING parquet PARTITIONED BY (batch) "
-            f"TBLPROPERTIES ('families' = '{fams}')"
+            f"LOCATION '{self._folder(name)}' TBLPROPERTIES ('families' = '{fams}')"
         )
         return True
 
@@ -125,6 +138,13 @@ class DimensionStore:
         """Drop a table and its data; False (a no-op) if it does not exist."""
         if not self.exists(name):
             return False
+        # The table has a folder of its own, which DROP TABLE would leave as it is.
+        before = self.spark.conf.get(OVERWRITE_MODE)
+        self.spark.conf.set(OVERWRITE_MODE, "static")
+        try:
+            self.spark.createDataFrame([], CELL_SCHEMA).write.insertInto(self.qualified(name), overwrite=True)
+        finally:
+            self.spark.conf.set(OVERWRITE_MODE, before)
         self.spark.sql(f"DROP TABLE {self.qualified(name)}")
         return True
 
@@ -187,27 +207,31 @@ class DimensionStore:
         )
         return live.select("row_key", "family", "qualifier", "value")
 
-    def compact(self, name: str) -> int | None:
-        """Fold a table's batch partitions into its latest one.
+    def compact(self, name: str, before: int | None = None) -> int | None:
+        """Fold a table's older batch partitions into the newest of them.
 
-        The latest partition is rewritten with the current cells plus a
-        tombstone for every row key the table has seen, so older partitions
-        no longer contribute anything; they are then dropped through the
-        catalog. A crash between the two steps leaves a correct table, and
-        running it again gives the same result. Returns the batch that now
-        holds the table, or None for an empty table.
+        Only batches below ``before`` are folded, by default all but the
+        latest, because that one may still be replayed and would then replace
+        its partition. The rewritten partition holds the current cells and a
+        tombstone for each row with cells in older partitions, which are then
+        dropped through the catalog. A crash between the two steps leaves a
+        correct table, and running it again gives the same result. Returns the
+        batch that now holds the folded ones, or None if there are none.
         """
         table = self.spark.table(self.qualified(name))
+        if before is None:
+            before = table.agg(F.max("batch")).first()[0] or 0
+        table = table.where(F.col("batch") < before)
         last = table.agg(F.max("batch")).first()[0]
         if last is None:
             return None
-        current = self.read_table(name).select(
+        current = self.read_table(name, before=before).select(
             "row_key", "family", "qualifier", "value", F.lit(False).alias("deleted"))
-        seen = table.select("row_key").distinct().select(
+        hidden = table.where((F.col("batch") < last) & ~F.col("deleted")).select("row_key").distinct().select(
             "row_key", F.lit(None).cast("string").alias("family"), F.lit(None).cast("string").alias("qualifier"),
             F.lit(None).cast("string").alias("value"), F.lit(True).alias("deleted"))
         # Cut lineage: the new partition is computed from the table it replaces.
-        folded = materialize(current.unionByName(seen))
+        folded = materialize(current.unionByName(hidden))
         self._overwrite_partition(self.qualified(name), last, folded,
                                   ["row_key", "family", "qualifier", "value", "deleted"])
         # One partition per committed batch: the list is as long as the table's history.

@@ -1,7 +1,8 @@
 """Publish messages to a topic.
 
-Kafka is the production target; the producer runs with idempotence on, so
-a retried send does not duplicate a message. Offline, a folder of Parquet
+Kafka is the production target. The producer runs with idempotence on, so a
+retried send doesn't duplicate a message; a retried Spark task does send its
+messages again. Offline, a folder of Parquet
 files partitioned by output partition stands in for the topic: Spark's
 commit protocol publishes each job's files once, so a retried task or job
 leaves no duplicates either.
@@ -12,11 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.operators.scans import positions_within
+from dimflow.operators.scans import running
 
 
-def to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Send ``key`` (nullable) and ``value`` to a Kafka topic."""
+def to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, order: list[str] | None = None) -> None:
+    """Send ``key`` (nullable) and ``value`` to a Kafka topic.
+
+    With ``order``, one task sends all messages of a key, in that order.
+    """
+    if order:
+        messages = messages.repartition("key").sortWithinPartitions(*order)
     cols = [F.col("value").cast("string").alias("value")]
     if "key" in messages.columns:
         cols.insert(0, F.col("key").cast("string").alias("key"))
@@ -40,12 +46,16 @@ def to_file_topic(messages: DataFrame, path: str, partitions: int, order: list[s
     """Write messages as a file topic with ``partitions`` output partitions.
 
     With a ``key`` column, equal keys share an output partition and each
-    message gets its ``position`` within the partition, following ``order``.
+    message gets its ``position`` within the partition, from 0. ``order``
+    names the columns with the source partition and offset to follow.
     Without a key, messages are spread evenly.
     """
     if "key" in messages.columns and order:
-        parted = messages.withColumn("partition", output_partition(F.col("key"), partitions))
-        parted = positions_within(parted, "partition", order)
+        partition, offset = order
+        sent = messages.select("key", "value", output_partition(F.col("key"), partitions).alias("output"),
+                               F.col(partition).alias("partition"), F.col(offset).alias("offset"), F.lit(1).alias("one"))
+        parted = running(sent, ["output"], "one", "position", how="sum").select(
+            "key", "value", F.col("output").alias("partition"), F.col("position").cast("long").alias("position"))
     else:
         parted = messages.withColumn("partition", F.pmod(F.monotonically_increasing_id(), F.lit(partitions)).cast("int"))
     parted.write.mode("overwrite").partitionBy("partition").parquet(path)

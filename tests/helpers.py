@@ -31,3 +31,14 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()
     return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)
+
+
+def feed_databases() -> tuple[str, str]:
+    """Names of the business and the configuration database, told from where
+    the rules of the stored feed change."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "cdc_log.parquet")
+    name = duckdb.sql(
+        "SELECT regexp_extract(value, '\"database\": *\"([^\"]*)_config\"', 1) AS name "
+        f"FROM read_parquet('{path}') WHERE contains(value, '\"table_process_dim\"') AND name <> '' "
+        "GROUP BY name ORDER BY count(*) DESC LIMIT 1").fetchall()[0][0]
+    return name, f"{name}_config"

@@ -11,7 +11,10 @@ import json
 import re
 from decimal import Decimal
 
-ADMITTED_DB = ("marketing", "marketing_config")
+from helpers import feed_databases
+
+# The business and the configuration database of the stored feeds.
+ADMITTED_DB = feed_databases()
 RULE_TABLE = "table_process_dim"
 RULE_TYPES = ("insert", "bootstrap-insert", "update", "delete")
 FIELDS = [("source_table", "sourceTable"), ("sink_table", "sinkTable"), ("sink_columns", "sinkColumns"),

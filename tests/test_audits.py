@@ -74,9 +74,7 @@ def _keyed(events, include_rules=True):
     out = []
     for r, doc in events:
         table = doc.get("table")
-        if doc.get("database") != "marketing" or not isinstance(table, str):
-            continue
-        if not include_rules and table == "table_process_dim":
+        if doc.get("database") != model.ADMITTED_DB[0] or not include_rules and table == "table_process_dim":
             continue
         key = model.cell(model.data_of(doc).get("id"))
         if key is not None:
@@ -88,7 +86,8 @@ def test_distinct_keys_within_five_percent(spark, case):
     path, _, events = case
     exact = defaultdict(set)
     for table, key in _keyed(events):
-        exact[table].add(key)
+        if table is not None:
+            exact[table].add(key)
     got = {x.table_name: x.approx_keys for x in Q.cdc_distinct_keys_approx(spark, path).collect()}
     assert set(got) == set(exact)
     for table, keys in exact.items():

@@ -4,32 +4,35 @@ import json
 
 import pytest
 
+from dimflow.config import SyncConfig
 from dimflow.operators import envelope as E
 from dimflow.plans.sync import SyncPlan
 from dimflow.sources.topic import RECORD_SCHEMA
 
+SHOP = SyncConfig("shop", "shop_config")
+
 # (admitted?, value) - single records, each at its own position.
 ADMISSION = [
-    (True, '{"database":"marketing","table":"t","type":"insert","data":{"id":1}}'),
-    (True, '{"database":"marketing_config","table":"t","type":"update","data":{"id":1}}'),
-    (True, '{"database":"marketing","table":"t","type":"bootstrap-insert","data":{"id":1}}'),
-    (True, '{"database":"marketing","table":"t","data":{"id":1}}'),
-    (True, '{"database":"marketing","table":"t","type":"insert","data":"{\\"id\\":1}"}'),
-    (True, '{"database":"marketing","table":"t","type":"insert","data":{"id":null}}'),
-    (True, '{"database":"marketing","type":"insert","data":{"id":1}}'),
+    (True, '{"database":"shop","table":"t","type":"insert","data":{"id":1}}'),
+    (True, '{"database":"shop_config","table":"t","type":"update","data":{"id":1}}'),
+    (True, '{"database":"shop","table":"t","type":"bootstrap-insert","data":{"id":1}}'),
+    (True, '{"database":"shop","table":"t","data":{"id":1}}'),
+    (True, '{"database":"shop","table":"t","type":"insert","data":"{\\"id\\":1}"}'),
+    (True, '{"database":"shop","table":"t","type":"insert","data":{"id":null}}'),
+    (True, '{"database":"shop","type":"insert","data":{"id":1}}'),
     (False, '{"database":"other","table":"t","type":"insert","data":{"id":1}}'),
     (False, '{"database":"Marketing","table":"t","type":"insert","data":{"id":1}}'),
     (False, '{"table":"t","type":"insert","data":{"id":1}}'),
-    (False, '{"database":"marketing","table":"t","type":"bootstrap-start","data":{"id":1}}'),
-    (False, '{"database":"marketing","table":"t","type":"bootstrap-complete","data":{"id":1}}'),
-    (False, '{"database":"marketing","table":"t","type":"insert","data":{}}'),
-    (False, '{"database":"marketing","table":"t","type":"insert"}'),
-    (False, '{"database":"marketing","table":"t","type":"insert","data":[1]}'),
-    (False, '{"database":"marketing","table":'),
+    (False, '{"database":"shop","table":"t","type":"bootstrap-start","data":{"id":1}}'),
+    (False, '{"database":"shop","table":"t","type":"bootstrap-complete","data":{"id":1}}'),
+    (False, '{"database":"shop","table":"t","type":"insert","data":{}}'),
+    (False, '{"database":"shop","table":"t","type":"insert"}'),
+    (False, '{"database":"shop","table":"t","type":"insert","data":[1]}'),
+    (False, '{"database":"shop","table":'),
     (False, "[1]"),
     (False, ""),
     (False, None),
-    (False, "{'database':'marketing','table':'t','type':'insert','data':{'id':1}}"),
+    (False, "{'database':'shop','table':'t','type':'insert','data':{'id':1}}"),
 ]
 
 
@@ -40,7 +43,7 @@ def _records(spark, values):
 
 def test_admission_cases(spark):
     parsed = E.parse_records(_records(spark, [v for _, v in ADMISSION]))
-    got = {r.offset: r.ok for r in parsed.select("offset", E.admitted().alias("ok")).collect()}
+    got = {r.offset: r.ok for r in parsed.select("offset", E.admitted(SHOP).alias("ok")).collect()}
     assert [got[i] for i in range(len(ADMISSION))] == [ok for ok, _ in ADMISSION]
 
 
@@ -69,11 +72,11 @@ CELLS = [
 
 @pytest.mark.parametrize("json_value,cell", CELLS)
 def test_cell_text(spark, json_value, cell):
-    rule = {"database": "marketing_config", "table": "table_process_dim", "type": "insert",
+    rule = {"database": "shop_config", "table": "table_process_dim", "type": "insert",
             "data": {"source_table": "t", "sink_table": "dim_t", "sink_columns": "id,v", "sink_family": "f",
                      "sink_row_key": "id"}}
-    data = '{"database":"marketing","table":"t","type":"insert","data":{"id":1,"v":' + json_value + "}}"
-    cells = SyncPlan(_records(spark, [json.dumps(rule), data])).cells().collect()
+    data = '{"database":"shop","table":"t","type":"insert","data":{"id":1,"v":' + json_value + "}}"
+    cells = SyncPlan(_records(spark, [json.dumps(rule), data]), config=SHOP).cells().collect()
     values = {r.qualifier: r.value for r in cells}
     assert values.get("v") == cell
     assert values["id"] == "1"

@@ -5,7 +5,6 @@ from collections import defaultdict
 import pytest
 import model
 from conftest import data_folder
-from dimflow.config import SyncConfig
 from dimflow.operators.rules import RuleLog, rules_as_text, seed_rule_events
 from dimflow.queries import dims, rules
 from dimflow.queries.common import Feed
@@ -36,7 +35,7 @@ def test_store_holds_the_planned_cells(spark):
 
 
 def test_unprojected_cells_match_model(spark):
-    feed = Feed(spark, data_folder("sf0.001"), SyncConfig(project_columns=False))
+    feed = Feed(spark, data_folder("sf0.001"), project_columns=False)
     got = rows_of(feed.plan.cells())
     assert got == _model(feed, project=False).cells()
     projected = set(rows_of(Feed(spark, data_folder("sf0.001")).plan.cells()))
