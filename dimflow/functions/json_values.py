@@ -20,6 +20,21 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def marked(text: Column) -> Column:
+    """``text`` as the first of two elements of a JSON array, parsed.
+
+    The parser stops after the first complete value and ignores the rest. With
+    a checksum of the text behind it, text after the value can't go unnoticed.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def only_value(array: Column, text: Column) -> Column:
+    """The value in :func:`marked` text; null if it isn't just one value."""
+    complete = F.try_variant_get(array, "$[1]", "long") == F.xxhash64(text)
+    return F.when(complete, F.try_variant_get(array, "$[0]", "variant"))
+
+
 def kind(value: Column) -> Column:
     """The JSON kind of a variant: STRING, BIGINT, DECIMAL(p,s), DOUBLE,
     BOOLEAN, VOID (JSON null), OBJECT<...> or ARRAY<...>."""

@@ -1,88 +1,29 @@
-"""Cut lineage of small, reused intermediate results.
+"""Cut lineage of reused intermediate results.
 
-The rule log and the tables derived from it are read by several branches of
-one sync plan. Computing them once and keeping the result in the shared
-checkpoint folder keeps the main plan short, and a lost executor does not
-force them to be recomputed from the whole feed.
+The rule log and the committed state are read by several branches of one sync
+plan. Computing them once and keeping the result in the shared checkpoint folder
+keeps the main plan short, and a lost executor does not force them to be
+recomputed from the whole feed.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dimflow.session import checkpoint_root
 
-# Rule-derived tables hold one row per rule change or sink table. Above this
-# many rows they are joined with a shuffle instead of being broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and checkpoint it into ``spark.checkpoint.dir``."""
+    """Compute ``df`` once and checkpoint it into ``spark.checkpoint.dir``.
+
+    Spark knows the size of the result, so joins with it are broadcast or
+    shuffled by the session's own threshold.
+    """
     checkpoint_root(df.sparkSession)
+    df = df.select("*")  # planned anew, so that the plan reads what is kept
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
-
-
-# Control-plane frames (rule changes, actions, state) up to this many rows
-# are held as local relations on the driver; larger ones are checkpointed.
-LOCAL_ROW_LIMIT = 20_000
-
-
-def settle(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Compute a control-plane frame once and cut its lineage.
-
-    Up to ``limit`` rows come back to the driver and become a local
-    relation, which later plans read without a job; beyond that the frame is
-    checkpointed into the shared folder instead. The row count is recorded
-    for :func:`broadcast_if_small` and :func:`known_rows`.
-    """
-    limit = LOCAL_ROW_LIMIT if limit is None else limit
-    rows = df.limit(limit + 1).collect() if limit > 0 else [None]
-    if len(rows) <= limit:
-        out = df.sparkSession.createDataFrame(rows, df.schema)
-        return _mark(out, len(rows), rows)
-    out = materialize(df)
-    return _mark(out, out.count(), None)
-
-
-def _mark(df: DataFrame, count: int, rows: list | None) -> DataFrame:
-    """Remember on the frame itself how many rows it has and, when it is a
-    local relation, the rows."""
-    df._settled_count = count
-    df._settled_rows = rows
-    return df
-
-
-def known_rows(df: DataFrame) -> int | None:
-    """Row count of a settled frame, if known."""
-    return getattr(df, "_settled_count", None)
-
-
-def local_rows(df: DataFrame) -> list | None:
-    """The rows of a frame settled as a local relation, else None."""
-    return getattr(df, "_settled_rows", None)
-
-
-def local_frame(spark, rows: list[tuple], schema) -> DataFrame:
-    """A local relation of control-plane rows, registered as settled."""
-    out = spark.createDataFrame(rows, schema)
-    return _mark(out, len(rows), [Row(**dict(zip(out.columns, r))) for r in rows])
-
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the row count is known to be within
-    ``limit``; otherwise leave the join strategy to the planner, which
-    shuffles both sides."""
-    rows = known_rows(df)
-    if rows is None:
-        rows = df.count()
-    if rows <= limit:
-        return F.broadcast(df)
-    return df

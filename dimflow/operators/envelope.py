@@ -47,7 +47,8 @@ def parse_records(records: DataFrame, audit_fields: bool = True) -> DataFrame:
     """
     value = F.col("value")
     # Parse once into a column of its own; members are then read from it.
-    with_doc = records.select("*", J.parse(value).alias("_doc"))
+    arrays = records.select("*", J.marked(value).alias("_array"))
+    with_doc = arrays.select(*[F.col(c) for c in records.columns], J.only_value(F.col("_array"), value).alias("_doc"))
     doc = F.col("_doc")
     members = with_doc.select(
         *[F.col(c) for c in records.columns],

@@ -16,6 +16,8 @@ are spread over tasks. Everything else is plain DataFrame code.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,17 +34,15 @@ from dimflow.config import (
 )
 from dimflow.functions import json_values as J
 from dimflow.functions.names import clean_list, is_plain_identifier, join_list
-from dimflow import lineage
-from dimflow.lineage import known_rows, local_frame, local_rows, settle
-from dimflow.operators import rule_tables as RT
+from dimflow.lineage import materialize
 
 # Stage of a rule change: a stored rule row replayed as an insert, or a
 # change event from the feed.
 STAGE_SEED = 0
 STAGE_FEED = 1
 # Order key of a rule change: batch, stage, topic partition, offset (for seed
-# rows, the rank of the row by source table).
-ORDER = ["batch", "stage", "partition", "offset"]
+# rows, the rank of the row by source table), and the topic.
+ORDER = ["batch", "stage", "partition", "offset", "topic"]
 
 RULE_EVENT_SCHEMA = T.StructType(
     [
@@ -50,6 +50,7 @@ RULE_EVENT_SCHEMA = T.StructType(
         T.StructField("stage", T.IntegerType()),
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
+        T.StructField("topic", T.StringType()),
         T.StructField("type", T.StringType()),
         T.StructField("source_table", T.StringType()),
         T.StructField("sink_table", T.StringType()),
@@ -83,6 +84,7 @@ def decode_rule_events(admitted: DataFrame, config: SyncConfig, batch: Column |
         F.lit(STAGE_FEED).alias("stage"),
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("long").alias("offset"),
+        F.col("topic").cast("string").alias("topic"),
         F.col("type"),
         fields["source_table"].alias("source_table"),
         fields["sink_table"].alias("sink_table"),
@@ -106,6 +108,7 @@ def seed_rule_events(rule_rows: DataFrame, batch: int = 0) -> DataFrame:
         F.lit(STAGE_SEED).alias("stage"),
         F.lit(None).cast("int").alias("partition"),
         rank.cast("long").alias("offset"),
+        F.lit(None).cast("string").alias("topic"),
         F.lit(BOOTSTRAP_INSERT).alias("type"),
         F.col("source_table").cast("string"),
         F.col("sink_table").cast("string"),
@@ -166,9 +169,7 @@ def _sink_group_scanner():
         state is that one spelling or nothing. ``stage`` -1 rows are tables
         that exist before the first change.
         """
-        rows = rows.assign(_p=rows["partition"].fillna(-1)).sort_values(
-            ["batch", "stage", "_p", "offset"], kind="stable"
-        )
+        rows = rows.sort_values(["batch", "stage", "partition", "offset", "topic"], na_position="first")
         current = None
         out = []
         for row in rows.itertuples(index=False):
@@ -177,7 +178,7 @@ def _sink_group_scanner():
                 current = name
                 continue
             kind = row.type
-            change = (row.batch, row.stage, row.partition, row.offset, kind, row.source_table, name,
+            change = (row.batch, row.stage, row.partition, row.offset, row.topic, kind, row.source_table, name,
                       row.columns, row.families, row.sink_row_key)
             if current is not None and current != name:
                 out.append((*change, False, "sink_case_clash", None, None))
@@ -199,20 +200,6 @@ def _sink_group_scanner():
     return scan
 
 
-def _scan_locally(candidates: DataFrame) -> DataFrame:
-    """The per-sink scan over a small frame of changes, on the driver."""
-    spark = candidates.sparkSession
-    rows = [r.asDict() for r in candidates.collect()]
-    if not rows:
-        return spark.createDataFrame([], _CHECKED_SCHEMA)
-    pdf = pd.DataFrame(rows)
-    scan = _sink_group_scanner()
-    parts = [scan(group) for _, group in pdf.groupby(pdf["sink_table"].str.lower(), sort=False)]
-    out = pd.concat(parts, ignore_index=True).astype(object)
-    out = out.where(out.notna(), None)
-    return spark.createDataFrame([tuple(r) for r in out.itertuples(index=False, name=None)], _CHECKED_SCHEMA)
-
-
 class RuleLog:
     """The outcome of applying an ordered set of rule changes.
 
@@ -224,28 +211,21 @@ class RuleLog:
     """
 
     def __init__(self, changes: DataFrame, existing: DataFrame | None = None, rules: DataFrame | None = None):
-        # Rule changes come from a scan of the whole feed; settle them so
-        # that nothing downstream scans it again.
-        self.changes = settle(changes)
-        self.existing = settle(existing) if existing is not None else None
-        self.initial_rules = settle(rules) if rules is not None else None
+        # Rule changes come from a scan of the whole feed; keep them so that
+        # nothing downstream scans it again.
+        self.changes = materialize(changes)
+        self.existing = existing
+        self.initial_rules = rules
         self.spark = self.changes.sparkSession
-        self._checked = None
-        self._actions = None
-        self._versions = None
-        self._rules_by_batch = None
-        self._tables_by_batch = None
 
-    def _local(self, df: DataFrame | None) -> list[dict] | None:
-        rows = local_rows(df) if df is not None else []
-        return None if rows is None else [r.asDict() for r in rows]
+    @cached_property
+    def has_changes(self) -> bool:
+        return not self.changes.isEmpty()
 
-    @property
+    @cached_property
     def checked(self) -> DataFrame:
         """Every change with ``accepted``, ``reason`` and its table effects."""
-        if self._checked is None:
-            self._checked = settle(self._check())
-        return self._checked
+        return materialize(self._check()) if self.has_changes else self.spark.createDataFrame([], _CHECKED_SCHEMA)
 
     def _check(self) -> DataFrame:
         changes = self.changes.withColumn("early_reason", early_reason()).withColumn("late_reason", late_reason())
@@ -263,6 +243,7 @@ class RuleLog:
                 F.lit(-1).alias("stage"),
                 F.lit(None).cast("int").alias("partition"),
                 F.lit(-1).cast("long").alias("offset"),
+                F.lit(None).cast("string").alias("topic"),
                 F.lit(None).cast("string").alias("type"),
                 F.lit(None).cast("string").alias("source_table"),
                 F.col("sink_table"),
@@ -272,14 +253,9 @@ class RuleLog:
                 F.lit(None).cast("string").alias("late_reason"),
             )
             candidates = candidates.unionByName(state)
-        rows = known_rows(self.changes)
-        if rows is not None and rows <= lineage.LOCAL_ROW_LIMIT:
-            # Few changes: run the same scan on the driver, per folded name.
-            scanned = _scan_locally(candidates)
-        else:
-            scanned = candidates.groupBy(F.lower(F.col("sink_table")).alias("_folded")).applyInPandas(
-                _sink_group_scanner(), schema=_CHECKED_SCHEMA
-            )
+        scanned = candidates.groupBy(F.lower(F.col("sink_table")).alias("_folded")).applyInPandas(
+            _sink_group_scanner(), schema=_CHECKED_SCHEMA
+        )
         return scanned.unionByName(early)
 
     # -- outputs -----------------------------------------------------------
@@ -296,15 +272,6 @@ class RuleLog:
 
         An update drops and then recreates the sink named in its new image.
         """
-        if self._actions is None:
-            checked = self._local(self.checked)
-            if checked is not None:
-                self._actions = local_frame(self.spark, RT.actions(checked), RT.ACTIONS_SCHEMA)
-            else:
-                self._actions = settle(self._actions_plan())
-        return self._actions
-
-    def _actions_plan(self) -> DataFrame:
         acc = self.accepted()
         drops = acc.where(F.col("drop_effect").isNotNull()).select(
             *ORDER, F.lit(0).alias("step"), F.lit("drop").alias("action"), "sink_table",
@@ -327,23 +294,13 @@ class RuleLog:
         source table) and ``next_*`` (the next accepted change of the same
         source table, if any).
         """
-        if self._versions is None:
-            checked, initial = self._local(self.checked), self._local(self.initial_rules)
-            if checked is not None and initial is not None:
-                rows = RT.versions(checked, initial)
-                self._versions = local_frame(self.spark, rows, RT.VERSIONS_SCHEMA)
-            else:
-                self._versions = settle(self._versions_plan())
-        return self._versions
-
-    def _versions_plan(self) -> DataFrame:
         acc = self.accepted().select(*ORDER, "type", "source_table", "sink_table", "columns", "families", "sink_row_key")
         if self.initial_rules is not None:
             acc = acc.unionByName(
                 self.initial_rules.select(
                     F.lit(-1).cast("long").alias("batch"), F.lit(-1).alias("stage"),
                     F.lit(None).cast("int").alias("partition"), F.lit(-1).cast("long").alias("offset"),
-                    F.lit(BOOTSTRAP_INSERT).alias("type"), "source_table", "sink_table",
+                    F.lit(None).cast("string").alias("topic"), F.lit(BOOTSTRAP_INSERT).alias("type"), "source_table", "sink_table",
                     "columns", "families", "sink_row_key",
                 )
             )
@@ -365,16 +322,6 @@ class RuleLog:
         return last.select("source_table", "sink_table", "columns", "families", "sink_row_key")
 
     def rules_by_batch(self) -> DataFrame:
-        if self._rules_by_batch is None:
-            versions = local_rows(self.versions())
-            if versions is not None:
-                rows = RT.rules_by_batch([tuple(r) for r in versions])
-                self._rules_by_batch = local_frame(self.spark, rows, RT.RULES_BY_BATCH_SCHEMA)
-            else:
-                self._rules_by_batch = settle(self._rules_by_batch_plan())
-        return self._rules_by_batch
-
-    def _rules_by_batch_plan(self) -> DataFrame:
         """The rule in force at the end of each batch, per source table.
 
         Columns: source_table, from_batch, to_batch (exclusive, null when
@@ -393,41 +340,32 @@ class RuleLog:
         )
 
     def tables_by_batch(self) -> DataFrame:
-        if self._tables_by_batch is None:
-            actions, existing = local_rows(self.actions()), self._local(self.existing)
-            if actions is not None and existing is not None:
-                names = [r["sink_table"] for r in existing]
-                rows = RT.tables_by_batch([tuple(r) for r in actions], names)
-                self._tables_by_batch = local_frame(self.spark, rows, RT.TABLES_BY_BATCH_SCHEMA)
-            else:
-                self._tables_by_batch = settle(self._tables_by_batch_plan())
-        return self._tables_by_batch
-
-    def _tables_by_batch_plan(self) -> DataFrame:
         """Whether each sink table exists at the end of each batch with
         actions, plus its last drop: columns sink_table, from_batch,
         to_batch, exists, last_drop_batch."""
-        a = self.actions().select("batch", "stage", "partition", "offset", "step", "action", "sink_table")
+        a = self.actions().select(*ORDER, "step", "action", "sink_table")
         if self.existing is not None:
             a = a.unionByName(
                 self.existing.select(
                     F.lit(-1).cast("long").alias("batch"), F.lit(-1).alias("stage"),
                     F.lit(None).cast("int").alias("partition"), F.lit(-1).cast("long").alias("offset"),
-                    F.lit(0).alias("step"), F.lit("create").alias("action"), "sink_table",
+                    F.lit(None).cast("string").alias("topic"), F.lit(0).alias("step"),
+                    F.lit("create").alias("action"), "sink_table",
                 )
             )
+        order = F.struct("stage", "partition", "offset", "topic", "step")
         per_batch = a.groupBy("sink_table", "batch").agg(
-            F.max_by("action", F.struct(*[F.col(c) for c in ("stage", "partition", "offset", "step")])).alias("last_action"),
+            F.max_by("action", order).alias("last_action"),
+            F.bool_or(F.col("action") == "drop").alias("dropped"),
         )
-        drops = a.where(F.col("action") == "drop").groupBy("sink_table").agg(F.max("batch").alias("last_drop_batch"))
-        w = Window.partitionBy("sink_table").orderBy("batch")
-        timeline = per_batch.select(
+        sink = Window.partitionBy("sink_table")
+        return per_batch.select(
             "sink_table",
             F.col("batch").alias("from_batch"),
-            F.lead("batch").over(w).alias("to_batch"),
+            F.lead("batch").over(sink.orderBy("batch")).alias("to_batch"),
             (F.col("last_action") == "create").alias("exists"),
+            F.max(F.when(F.col("dropped"), F.col("batch"))).over(sink).alias("last_drop_batch"),
         )
-        return timeline.join(drops, "sink_table", "left")
 
     def tables_at_end(self) -> DataFrame:
         """Sink tables that exist after every change, with their families."""

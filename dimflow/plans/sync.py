@@ -30,7 +30,6 @@ from dimflow.config import DELETE, SyncConfig
 from dimflow.operators import envelope as E
 from dimflow.operators import routing as R
 from dimflow.operators.fold import CELL_COLUMNS, fold_mutations, seq_of
-from dimflow.lineage import broadcast_if_small
 from dimflow.operators.rules import RuleLog, decode_rule_events, seed_rule_events
 from dimflow.sources.tables import spread
 
@@ -102,7 +101,7 @@ class SyncPlan:
         table are parsed."""
         candidates = self._candidates([self.config.rule_table])
         feed = decode_rule_events(E.admit(candidates, self.config), self.config, batch=F.col("batch")).dropDuplicates(
-            ["batch", "partition", "offset"]
+            ["batch", "topic", "partition", "offset"]
         )
         if self.seed_rules is None:
             return feed
@@ -127,8 +126,8 @@ class SyncPlan:
     @cached_property
     def routed(self) -> DataFrame:
         """Routed data events with row key, action, and write decision."""
-        rules = broadcast_if_small(self.rule_log.rules_by_batch())
-        tables = broadcast_if_small(self.rule_log.tables_by_batch())
+        rules = self.rule_log.rules_by_batch()
+        tables = self.rule_log.tables_by_batch()
         routed = R.route(self.data_events, rules)
         mutations = R.with_mutation(routed).withColumn("seq", seq_of())
         return R.check_writes(mutations, tables)
@@ -184,15 +183,15 @@ class SyncPlan:
             F.when(F.col("reason").isNull() & F.col("table_name").isNull(), F.lit("no_table")).otherwise(F.col("reason")),
         )
         checked_rules = self.rule_log.checked.where(F.col("stage") == 1).select(
-            "batch", "partition", "offset", F.col("accepted").alias("_rule_ok")
+            "batch", "topic", "partition", "offset", F.col("accepted").alias("_rule_ok")
         )
         routed = (
-            self.routed.select("batch", "partition", "offset", F.col("reason").alias("_route_reason"))
-            .dropDuplicates(["batch", "partition", "offset"])
+            self.routed.select("batch", "topic", "partition", "offset", F.col("reason").alias("_route_reason"))
+            .dropDuplicates(["batch", "topic", "partition", "offset"])
             .withColumn("_routed", F.lit(True))
         )
-        joined = pre.join(checked_rules, ["batch", "partition", "offset"], "left").join(
-            routed, ["batch", "partition", "offset"], "left"
+        joined = pre.join(checked_rules, ["batch", "topic", "partition", "offset"], "left").join(
+            routed, ["batch", "topic", "partition", "offset"], "left"
         )
         is_rule = F.col("table_name") == self.config.rule_table
         reason = (

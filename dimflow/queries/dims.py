@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dimflow.config import DELETE, SyncConfig
 from dimflow.functions import json_values as J
 from dimflow.functions.times import epoch_to_ntz, ntz_to_epoch_micros
-from dimflow.lineage import broadcast_if_small
 from dimflow.operators import history as H
 from dimflow.operators import routing as R
 from dimflow.operators.fold import CELL_COLUMNS, delete_rows, fold, seq_of
@@ -53,7 +52,7 @@ def routed_cells(plan: SyncPlan, project: bool = True) -> DataFrame:
     """Cells of every routed upsert with a row key, whether or not its sink exists."""
     upserts = plan.routed.where((F.col("action") != DELETE) & F.col("row_key").isNotNull())
     cells = R.explode_cells(upserts, project=project)
-    return cells.dropDuplicates(["batch", "partition", "offset", "qualifier"])
+    return cells.dropDuplicates(["batch", "topic", "partition", "offset", "qualifier"])
 
 
 def dim_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,8 +191,7 @@ def dim_as_of_offset(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension tables as they stood just before a cut position in every partition."""
     feed = Feed(spark, folder)
     cuts = feed.table(T.START_OFFSETS).select("topic", "partition", F.col("offset").alias("_cut"))
-    cuts = broadcast_if_small(cuts.dropDuplicates(["topic", "partition"]))
-    before = feed.records.join(cuts, ["topic", "partition"]).where(
+    before = feed.records.join(cuts.dropDuplicates(["topic", "partition"]), ["topic", "partition"]).where(
         F.col("offset") < F.col("_cut")
     ).drop("_cut")
     return SyncPlan(before, seed_rules=feed.rule_rows, config=feed.config).cells()

@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.lineage import materialize, settle
+from dimflow.lineage import materialize
 from dimflow.operators.fold import CELL_COLUMNS, ROW_KEY
 
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, deleted boolean, batch bigint"
@@ -274,7 +274,7 @@ class DimensionStore:
         rows = rule_rows.unionByName(table_rows).unionByName(commit)
         # The new state is usually derived from the previous one; cut that
         # lineage so the write does not read the table it overwrites.
-        rows = settle(rows)
+        rows = materialize(rows)
         self._overwrite_partition(f"{_q(self.control)}.state", batch, rows,
                                   ["kind", "source_table", "sink_table", "columns", "families", "sink_row_key"])
         self._last_state = StoreState(
@@ -296,7 +296,7 @@ class DimensionStore:
         last = commits.agg(F.max("batch")).collect()[0][0]
         if last is None:
             return None
-        snap = settle(state.where(F.col("batch") == last).drop("batch"))
+        snap = materialize(state.where(F.col("batch") == last).drop("batch"))
         rules = snap.where(F.col("kind") == "rule").select(
             "source_table", "sink_table", "columns", "families", "sink_row_key"
         )

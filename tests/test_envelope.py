@@ -80,3 +80,13 @@ def test_cell_text(spark, json_value, cell):
     values = {r.qualifier: r.value for r in cells}
     assert values.get("v") == cell
     assert values["id"] == "1"
+
+
+def test_text_around_the_object_makes_a_record_malformed(spark):
+    # Made-up records; only the first three are one JSON value.
+    values = [' {"a": 1}\n', "[1]", "null", '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1}] x',
+              '{"a": 1},1] x', "", None]
+    rows = [(i, v) for i, v in enumerate(values)]
+    parsed = E.parse_records(spark.createDataFrame(rows, "offset int, value string"))
+    assert [r.malformed for r in parsed.orderBy("offset").collect()] == [
+        None, "not_object", "not_object", *["not_json"] * 6, "null"]

@@ -1,11 +1,14 @@
 """The sync plans against the record-at-a-time model."""
 
+import json
 from collections import defaultdict
 
 import pytest
 import model
 from conftest import data_folder
+from dimflow.config import SyncConfig
 from dimflow.operators.rules import RuleLog, rules_as_text, seed_rule_events
+from dimflow.plans.sync import SyncPlan
 from dimflow.queries import dims, rules
 from dimflow.queries.common import Feed
 from dimflow.sources import tables as T
@@ -111,17 +114,26 @@ def test_as_of_offset_matches_model_on_records_below_the_cuts(spark):
     assert rows_of(dims.dim_as_of_offset(spark, folder)) == m.cells()
 
 
-def test_distributed_rule_log_gives_the_same_results(spark, monkeypatch):
-    from dimflow import lineage
-
-    path = data_folder("odd")
-    local = Feed(spark, path).plan
-    local_rows = (rows_of(local.cells()), rows_of(local.rule_log.actions()), rows_of(local.rule_log.versions()))
-    monkeypatch.setattr(lineage, "LOCAL_ROW_LIMIT", 0)
-    spread = Feed(spark, path).plan
-    assert lineage.local_rows(spread.rule_log.checked) is None
-    spread_rows = (rows_of(spread.cells()), rows_of(spread.rule_log.actions()), rows_of(spread.rule_log.versions()))
-    assert spread_rows == local_rows
+def test_records_at_the_same_position_of_two_topics_both_count(spark):
+    # Made-up events: each topic brings a rule and a row that lacks its key.
+    def event(database, table, **data):
+        return json.dumps({"database": database, "table": table, "type": "insert", "data": data})
+
+    records = []
+    for topic in ("first", "second"):
+        records += [
+            (topic, 0, 1, event("shop_config", "table_process_dim", source_table=topic, sink_table=f"dim_{topic}",
+                                sink_columns="id,name", sink_family="info", sink_row_key="id")),
+            (topic, 0, 2, event("shop", topic, id=7, name=topic)),
+            (topic, 0, 3, event("shop", topic, name="no key")),
+        ]
+    plan = SyncPlan(spark.createDataFrame(records, "topic string, partition int, offset long, value string"),
+                    config=SyncConfig("shop", "shop_config"))
+    assert rows_of(plan.cells().select("sink_table", "row_key", "qualifier", "value")) == [
+        ("dim_first", "7", "id", "7"), ("dim_first", "7", "name", "first"),
+        ("dim_second", "7", "id", "7"), ("dim_second", "7", "name", "second")]
+    assert rows_of(plan.rejects().select("topic", "offset", "reason")) == [
+        ("first", 3, "no_row_key"), ("second", 3, "no_row_key")]
 
 
 def test_stored_rule_rows_split_into_loaded_and_rejected(spark):
