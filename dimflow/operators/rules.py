@@ -220,6 +220,7 @@ class RuleLog:
 
     @cached_property
     def has_changes(self) -> bool:
+        """False for most batches of a stream; the state before them then holds."""
         return not self.changes.isEmpty()
 
     @cached_property
@@ -317,6 +318,8 @@ class RuleLog:
     def latest(self) -> DataFrame:
         """The rule per source table after every change: the last accepted
         change, unless it is a delete."""
+        if self.initial_rules is not None and not self.has_changes:
+            return self.initial_rules
         v = self.versions()
         last = v.where(F.col("next_type").isNull() & (F.col("type") != DELETE))
         return last.select("source_table", "sink_table", "columns", "families", "sink_row_key")
@@ -328,6 +331,10 @@ class RuleLog:
         open), is_rule (false after a delete) and the rule fields. A rule
         covers data of its own batch, whichever position it arrived at.
         """
+        if self.initial_rules is not None and not self.has_changes:
+            return self.initial_rules.select(
+                "source_table", F.lit(-1).cast("long").alias("from_batch"), F.lit(None).cast("long").alias("to_batch"),
+                F.lit(True).alias("is_rule"), "sink_table", "columns", "families", "sink_row_key")
         v = self.versions()
         last_in_batch = v.where(F.col("next_batch").isNull() | (F.col("next_batch") != F.col("batch")))
         w = Window.partitionBy("source_table").orderBy("batch")
@@ -343,6 +350,10 @@ class RuleLog:
         """Whether each sink table exists at the end of each batch with
         actions, plus its last drop: columns sink_table, from_batch,
         to_batch, exists, last_drop_batch."""
+        if self.existing is not None and not self.has_changes:
+            return self.existing.select(
+                "sink_table", F.lit(-1).cast("long").alias("from_batch"), F.lit(None).cast("long").alias("to_batch"),
+                F.lit(True).alias("exists"), F.lit(None).cast("long").alias("last_drop_batch"))
         a = self.actions().select(*ORDER, "step", "action", "sink_table")
         if self.existing is not None:
             a = a.unionByName(
