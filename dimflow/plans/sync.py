@@ -20,6 +20,7 @@ state, the rules in force (``initial_rules``), the tables that exist
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -82,12 +83,12 @@ class SyncPlan:
         if self.share_parse and "parsed" in self.__dict__:
             self.parsed.unpersist()
 
-    def _candidates(self, names: list[str]) -> DataFrame:
-        """Parsed records whose text can name one of ``names``: a filter of
-        the shared parse, or a parse of the prefiltered records."""
+    def _candidates(self, names: Callable[[], list[str]]) -> DataFrame:
+        """Parsed records whose text can name one of ``names``: the shared
+        parse, which needs no names, or a parse of the prefiltered records."""
         if self.share_parse:
             return self.parsed
-        return self._parse(self.records.where(E.may_name_table(names)))
+        return self._parse(self.records.where(E.may_name_table(names())))
 
     @cached_property
     def admitted(self) -> DataFrame:
@@ -99,7 +100,7 @@ class SyncPlan:
         """Rule events of the feed (one per record position), after any
         replayed stored rule rows. Only records whose text can name the rule
         table are parsed."""
-        candidates = self._candidates([self.config.rule_table])
+        candidates = self._candidates(lambda: [self.config.rule_table])
         feed = decode_rule_events(E.admit(candidates, self.config), self.config, batch=F.col("batch")).dropDuplicates(
             ["batch", "topic", "partition", "offset"]
         )
@@ -120,7 +121,7 @@ class SyncPlan:
     @cached_property
     def data_events(self) -> DataFrame:
         """Admitted data events of tables that have a rule in some batch."""
-        candidates = self._candidates(self.source_tables)
+        candidates = self._candidates(lambda: self.source_tables)
         return R.data_events(E.admit(candidates, self.config), self.config)
 
     @cached_property

@@ -58,6 +58,16 @@ class StoreState:
     batch: int
     rules: DataFrame
     tables: DataFrame
+    rows: DataFrame  # both, as the state table holds them
+
+
+def _state_of(batch: int, rows: DataFrame) -> StoreState:
+    return StoreState(
+        batch,
+        rows.where(F.col("kind") == "rule").select("source_table", "sink_table", "columns", "families", "sink_row_key"),
+        rows.where(F.col("kind") == "table").select("sink_table"),
+        rows,
+    )
 
 
 class DimensionStore:
@@ -273,16 +283,19 @@ class DimensionStore:
         )
         rows = rule_rows.unionByName(table_rows).unionByName(commit)
         # The new state is usually derived from the previous one; cut that
-        # lineage so the write does not read the table it overwrites.
-        rows = materialize(rows)
+        # lineage so the write does not read the table it overwrites. One
+        # partition holds a row per rule and table; without that, each batch
+        # would carry on twice the partitions of the one before.
+        self._commit(batch, materialize(rows.coalesce(1)))
+
+    def keep_state(self, batch: int) -> None:
+        """Commit ``batch`` with the rules and tables of the batch before it."""
+        self._commit(batch, self.load_state(before=batch).rows)
+
+    def _commit(self, batch: int, rows: DataFrame) -> None:
         self._overwrite_partition(f"{_q(self.control)}.state", batch, rows,
                                   ["kind", "source_table", "sink_table", "columns", "families", "sink_row_key"])
-        self._last_state = StoreState(
-            batch,
-            rows.where(F.col("kind") == "rule").select("source_table", "sink_table", "columns", "families",
-                                                       "sink_row_key"),
-            rows.where(F.col("kind") == "table").select("sink_table"),
-        )
+        self._last_state = _state_of(batch, rows)
 
     def load_state(self, before: int | None = None) -> StoreState | None:
         """State committed by the last batch before ``before`` (any, if None)."""
@@ -297,11 +310,7 @@ class DimensionStore:
         if last is None:
             return None
         snap = materialize(state.where(F.col("batch") == last).drop("batch"))
-        rules = snap.where(F.col("kind") == "rule").select(
-            "source_table", "sink_table", "columns", "families", "sink_row_key"
-        )
-        tables = snap.where(F.col("kind") == "table").select("sink_table")
-        return StoreState(int(last), rules, tables)
+        return _state_of(int(last), snap)
 
     def quarantine(self, batch: int, rejects: DataFrame) -> None:
         """Keep the batch's rejected records with their reason."""
