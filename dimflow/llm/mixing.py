@@ -69,32 +69,33 @@ def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
                     F.least("cap", F.coalesce(F.col("common_rate") * F.col("weight"), F.col("cap"))).alias("target")))
 
 
-def draw(docs: DataFrame, mix: Mix = Mix(), weight: Column | None = None) -> DataFrame:
+def draw(docs: DataFrame, mix: Mix = Mix(), weight: Column | None = None,
+         columns: list[str] | None = None) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``; its own columns are
-    returned in the struct ``doc``, so that names can't clash. ``copies`` is
-    how often the mix takes the document: once per whole epoch, and once more
-    if its key is below the source's cut. The cut is the key at which the
-    words drawn come closest to the target. Equal rows have equal keys and
-    are taken together. A source without words has the target 0, and its
-    documents are left out. Keys depend on the row's content and the seed
+    ``docs`` has ``doc_id``, ``text`` and ``source``; its own columns, or those
+    in ``columns``, are returned in the struct ``doc``, so that names can't
+    clash. They are stored with the sizes, so every text is read only once.
+    ``copies`` is how often the mix takes the document: once per whole epoch,
+    and once more if its key is below the source's cut. The cut is the key at
+    which the words drawn come closest to the target. Equal rows have equal
+    keys and are taken together. A source without words has the target 0, and
+    its documents are left out. Keys depend on the row's content and the seed
     alone, so a rerun gives the same mix.
 
     One source may hold most of the rows: its keys are spread over ranges,
     sums of ranges find the one with the cut, and only that one is sorted.
     """
-    text = F.col("text")
     rows = docs.select(
-        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col("source"), word_count(text).alias("size"),
-        F.xxhash64(F.lit(mix.seed), "doc_id", "text").alias("draw"),
+        F.struct(*(F.col(f"`{c}`") for c in columns or docs.columns)).alias("doc"), "source", "text",
+        word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(mix.seed), "doc_id", "text").alias("draw"),
         *([] if weight is None else [weight.alias("weight")]))
     if weight is None:
-        rows = rows.withColumn("weight", quality_weight(F.col("doc.text"), F.col("size")))
+        rows = rows.withColumn("weight", quality_weight(F.col("text"), F.col("size")))
     uniform = (F.shiftrightunsigned("draw", 11) + 0.5) / float(1 << 53)
-    rows = rows.withColumn("key", -F.log(uniform) / F.col("weight")).drop("draw", "weight")
+    rows = stored(rows.select("doc", "source", "size", (-F.log(uniform) / F.col("weight")).alias("key")), "mix-rows")
+    keys = rows.select("source", "size", "key")
 
-    keys = stored(rows.select("source", "size", "key"), "mix-keys")
     targets = stored(source_targets(
         keys.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")), mix), "mix-targets")
     plan = targets.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
@@ -141,6 +142,6 @@ def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 def mix_report(documents: DataFrame) -> DataFrame:
     """Words that the mix takes of every document."""
-    return draw(documents).select(
+    return draw(documents, columns=["doc_id"]).select(
         F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"))
