@@ -1,14 +1,14 @@
 """Remove lines that nearly repeat a line elsewhere in the corpus.
 
-Normalised lines get SimHash fingerprints. Lines whose fingerprints agree in
-two of four blocks are candidates, and those that also pass an edit distance
-check are linked. Of each connected group, the first occurrence stays.
+Normalised lines get MinHash fingerprints of their character sequences. Lines
+that agree in one band of their fingerprints are candidates, and those that also
+pass an edit distance check are linked. Of each connected group, the first
+occurrence stays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
+import random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,74 +18,60 @@ from dimflow.llm.storage import numbered, stored
 
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
-PIECE_CHARS = 500  # at most 250 words, so that one byte can count them
-BLOCKS, BLOCK_BITS = 4, 14
-MAX_DISTANCE = 6     # bits that the fingerprints of similar pieces may differ in
-MIN_LETTERS = 4      # shorter words say little about a line and take no part in its fingerprint
+PIECE_CHARS = 500
+GRAM_CHARS = 6
+BANDS, BAND_HASHES = 16, 4  # more bands find more similar pieces, more hashes in each make fewer other candidates
 
 
 def normalised(line: Column) -> Column:
     """Lower case, with single spaces for white space and ASCII punctuation."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+    other = r"\x00-\x1F\x21-\x2F\x3A-\x60\x7B-\x7F"
+    # Single spaces, the usual case, don't match and stay as they are.
+    return F.trim(F.regexp_replace(F.lower(line), rf"[{other}][ {other}]*| [ {other}]+", " "))
 
 
-def fingerprints(pieces: DataFrame) -> DataFrame:
-    """``id``, ``count`` and 56-bit ``fingerprint`` of every piece of text.
+def buckets(pieces: DataFrame) -> DataFrame:
+    """``id``, ``count`` and ``bucket``: one row for each band of a piece's fingerprint.
 
-    A bit is set if it is set in over half of the words' hashes. Eight sums
-    count all bits at once: each holds seven counters of one byte.
+    A fingerprint holds, for each of many fixed numbers, the hash of a character
+    sequence that is closest to it by exclusive or. Two pieces agree there as
+    often as they share sequences.
     """
-    word_hash = F.xxhash64("word")
-    every_byte = 0x0001010101010101
-    counts = (
-        pieces.select("id", "count", F.explode(F.split("piece", " ")).alias("word"))
-        .where(F.octet_length("word") >= MIN_LETTERS).select("id", "count", word_hash.alias("hash"))
-        .groupBy("id").agg(
-            F.max("count").alias("count"),
-            F.count("*").alias("words"),
-            *(F.sum(F.shiftrightunsigned("hash", j).bitwiseAND(F.lit(every_byte))).alias(f"bits{j}") for j in range(8))))
-    # Counters move to lanes of two bytes, where adding the right number
-    # carries into a lane's bit 14 exactly if the counter is over half.
-    lanes, top = 0x00FF00FF00FF00FF, 0x4000400040004000
-    over_half = (F.lit(0x3FFF) - F.floor(F.col("words") / 2)) * F.lit(0x0001000100010001)
-    bits = []
-    for j in range(8):
-        for first in (0, 8):
-            counter = F.shiftrightunsigned(f"bits{j}", first).bitwiseAND(F.lit(lanes))
-            full = (counter + over_half).bitwiseAND(F.lit(top))
-            move = 14 - first - j
-            bits.append(F.shiftrightunsigned(full, move) if move >= 0 else F.shiftleft(full, -move))
-    return counts.select("id", "count", reduce(Column.bitwiseOR, bits).bitwiseAND(F.lit((1 << 56) - 1)).alias("fingerprint"))
+    grams = F.when(F.length("piece") <= GRAM_CHARS, F.array("piece")).otherwise(
+        F.regexp_extract_all("piece", F.lit(f"(?s)(?=(.{{{GRAM_CHARS}}}))"), F.lit(1)))
+    numbers = random.Random(1)
+    closest = [F.min(F.col("hash").bitwiseXOR(F.lit(numbers.getrandbits(64) - (1 << 63)))).alias(f"h{i}")
+               for i in range(BANDS * BAND_HASHES)]
+    # Dealt out by id before they are taken apart, pieces are smaller than their fingerprints.
+    prints = (pieces.repartition("id").select("id", "count", F.explode(grams).alias("gram"))
+              .select("id", "count", F.xxhash64("gram").alias("hash")).groupBy("id").agg(F.max("count").alias("count"), *closest))
+    bands = [F.xxhash64(F.lit(band), *(f"h{band * BAND_HASHES + i}" for i in range(BAND_HASHES))) for band in range(BANDS)]
+    return prints.select("id", "count", F.explode(F.array(*bands)).alias("bucket"))
 
 
 def similar_pieces(pieces: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar pieces among candidates.
 
     Within a bucket, every piece is compared with the most frequent one, which
-    is usually what the others were copied from. Only those that differ from
-    it are compared with all others of the bucket, so a large group of
-    near-copies costs one comparison for each.
+    is usually what the others were copied from. After that, only pieces of a
+    bucket that no links connect yet are compared with each other, so a large
+    group of near-copies costs a few comparisons for each.
     """
-    block = lambda i: F.shiftrightunsigned("fingerprint", i * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-    keys = [F.lit(n << 2 * BLOCK_BITS) + F.shiftleft(block(i), BLOCK_BITS) + block(j)
-            for n, (i, j) in enumerate(combinations(range(BLOCKS), 2))]
     bucket = Window.partitionBy("bucket")
-    first = bucket.orderBy(F.desc("count"), "id")
     members = stored(
-        fingerprints(pieces).select("id", "fingerprint", "count", F.explode(F.array(*keys)).alias("bucket"))
-        .withColumn("first", F.first("id").over(first)).withColumn("first_print", F.first("fingerprint").over(first))
-        .withColumn("members", F.count("*").over(bucket)).where("members > 1").drop("members", "count"), "line-buckets")
-    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_DISTANCE
+        buckets(pieces).withColumn("first", F.first("id").over(bucket.orderBy(F.desc("count"), "id")))
+        .withColumn("members", F.count("*").over(bucket)).where("members > 1").select("bucket", "id", "first"), "line-buckets")
     texts = pieces.select("id", "piece")
-    rest = members.where("id != first")
     close = stored(_alike(
-        rest.where(near("fingerprint", "first_print")).select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(),
+        members.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(),
         texts, min_similarity), "line-links")
-    apart = (rest.join(close, (F.col("id") == F.col("a")) & (F.col("first") == F.col("b")), "left_anti")
-             .select("bucket", F.col("id").alias("a"), F.col("fingerprint").alias("a_print")))
-    others = (apart.join(rest.select("bucket", F.col("id").alias("b"), F.col("fingerprint").alias("b_print")), "bucket")
-              .where((F.col("a") != F.col("b")) & near("a_print", "b_print"))
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    roots = components(close)
+    root_of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    rest = (members.where("id != first").join(root_of("id"), "id", "left").join(root_of("first"), "first", "left")
+            .select("bucket", "id", F.coalesce("id_root", "id").alias("root"), F.coalesce("first_root", "first").alias("first_root")))
+    apart = rest.where("root != first_root").select("bucket", F.col("id").alias("a"), F.col("root").alias("a_root"))
+    others = (apart.join(rest.select("bucket", F.col("id").alias("b"), F.col("root").alias("b_root")), "bucket")
+              .where("a_root != b_root").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return close.union(_alike(others, texts, min_similarity))
 
 

@@ -87,3 +87,14 @@ def test_lines_that_nearly_repeat_go_once(documents):
              (3, f"{line.replace('the quick', 'our quick')}\nshort"), (4, None), (5, ""), (5, "short")]
     got = {(r.doc_id, r.text) for r in fuzzy_lines.line_report(documents(texts)).collect()}
     assert got == {(1, texts[0][1]), (2, "Title"), (3, "short"), (4, ""), (5, ""), (5, "short")}
+
+
+def test_lines_with_a_changed_long_word_are_found(documents):
+    # Made-up lines; each differs from its copy in one long word.
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(5, 9)))
+    lines = [[word() for _ in range(14)] for _ in range(60)]
+    texts = [(i, " ".join(words)) for i, words in enumerate(lines)]
+    texts += [(100 + i, " ".join(words[:i % 14] + [word()] + words[i % 14 + 1:])) for i, words in enumerate(lines)]
+    got = {r.doc_id: r.n_removed for r in fuzzy_lines.line_report(documents(texts)).collect()}
+    assert got == {i: int(i >= 100) for i, _ in texts}
