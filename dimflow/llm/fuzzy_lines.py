@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from dimflow.llm.graph import components
 from dimflow.llm.storage import numbered, stored
 
-MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 PIECE_CHARS = 500
 GRAM_CHARS = 6
+SHORT_CHARS, SHORT_GRAM_CHARS = 50, 3  # one changed word touches most longer sequences of a short line
 BANDS, BAND_HASHES = 16, 4  # more bands find more similar pieces, more hashes in each make fewer other candidates
 
 
@@ -30,22 +30,28 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), rf"[{other}][ {other}]*| [ {other}]+", " "))
 
 
-def buckets(pieces: DataFrame) -> DataFrame:
+def compared_as(line: Column) -> Column:
+    """The normalised line, or its signs if it has nothing else; empty only for white space."""
+    both = F.array(F.struct(line.alias("line"), normalised(line).alias("text")))
+    return F.transform(both, lambda x: F.when(x["text"] != "", x["text"]).otherwise(F.regexp_replace(x["line"], r"\s+", "")))[0]
+
+
+def buckets(pieces: DataFrame, gram_chars: int) -> DataFrame:
     """``id``, ``count`` and ``bucket``: one row for each band of a piece's fingerprint.
 
     A fingerprint holds, for each of many fixed numbers, the hash of a character
     sequence that is closest to it by exclusive or. Two pieces agree there as
     often as they share sequences.
     """
-    grams = F.when(F.length("piece") <= GRAM_CHARS, F.array("piece")).otherwise(
-        F.regexp_extract_all("piece", F.lit(f"(?s)(?=(.{{{GRAM_CHARS}}}))"), F.lit(1)))
+    grams = F.when(F.length("piece") <= gram_chars, F.array("piece")).otherwise(
+        F.regexp_extract_all("piece", F.lit(f"(?s)(?=(.{{{gram_chars}}}))"), F.lit(1)))
     numbers = random.Random(1)
     closest = [F.min(F.col("hash").bitwiseXOR(F.lit(numbers.getrandbits(64) - (1 << 63)))).alias(f"h{i}")
                for i in range(BANDS * BAND_HASHES)]
     # Dealt out by id before they are taken apart, pieces are smaller than their fingerprints.
     prints = (pieces.repartition("id").select("id", "count", F.explode(grams).alias("gram"))
               .select("id", "count", F.xxhash64("gram").alias("hash")).groupBy("id").agg(F.max("count").alias("count"), *closest))
-    bands = [F.xxhash64(F.lit(band), *(f"h{band * BAND_HASHES + i}" for i in range(BAND_HASHES))) for band in range(BANDS)]
+    bands = [F.xxhash64(F.lit(gram_chars), F.lit(band), *(f"h{band * BAND_HASHES + i}" for i in range(BAND_HASHES))) for band in range(BANDS)]
     return prints.select("id", "count", F.explode(F.array(*bands)).alias("bucket"))
 
 
@@ -57,9 +63,10 @@ def similar_pieces(pieces: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     bucket that no links connect yet are compared with each other, so a large
     group of near-copies costs a few comparisons for each.
     """
+    found = buckets(pieces, GRAM_CHARS).union(buckets(pieces.where(F.length("piece") <= SHORT_CHARS), SHORT_GRAM_CHARS))
     bucket = Window.partitionBy("bucket")
     members = stored(
-        buckets(pieces).withColumn("first", F.first("id").over(bucket.orderBy(F.desc("count"), "id")))
+        found.withColumn("first", F.first("id").over(bucket.orderBy(F.desc("count"), "id")))
         .withColumn("members", F.count("*").over(bucket)).where("members > 1").select("bucket", "id", "first"), "line-buckets")
     texts = pieces.select("id", "piece")
     close = stored(_alike(
@@ -88,14 +95,14 @@ def _alike(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFra
 def repeated_lines(docs: DataFrame, row: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``row`` and ``lines``: places of the lines to remove from each document.
 
-    Lines of fewer than five words are structure and always stay. A longer
-    line is compared in pieces of up to 500 characters, and goes only if none
-    of its pieces is the first of its group.
+    Only empty lines and white space always stay. A long line is compared in pieces of
+    up to 500 characters, and goes only if none of its pieces is the first of its
+    group.
     """
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), normalised)
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), compared_as)
     pieces = (
         docs.select(F.col(row).alias("row"), F.posexplode(lines).alias("line", "text"))
-        .where(F.col("text").rlike(rf"^(\S+ ){{{MIN_WORDS - 1}}}"))
+        .where("text != ''")
         .select("row", "line", F.explode(
             F.when(F.length("text") <= PIECE_CHARS, F.array("text"))
             .otherwise(F.regexp_extract_all("text", F.lit(f".{{1,{PIECE_CHARS}}}"), F.lit(0)))).alias("piece"))

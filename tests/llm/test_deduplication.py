@@ -81,12 +81,17 @@ def test_near_duplicate_groups_of_odd_documents(documents):
 
 
 def test_lines_that_nearly_repeat_go_once(documents):
-    # Short words don't count for fingerprints, so a changed one can't hide a candidate.
     line = "the quick brown foxes jumped over seventeen sleeping dogs near the riverside yesterday"
     texts = [(1, f"{line}\nshort\nown words that no other document in this small table has"), (2, f"Title\n{line.upper()}!"),
              (3, f"{line.replace('the quick', 'our quick')}\nshort"), (4, None), (5, ""), (5, "short")]
     got = {(r.doc_id, r.text) for r in fuzzy_lines.line_report(documents(texts)).collect()}
-    assert got == {(1, texts[0][1]), (2, "Title"), (3, "short"), (4, ""), (5, ""), (5, "short")}
+    assert got == {(1, texts[0][1]), (2, "Title"), (3, ""), (4, ""), (5, "")}
+
+
+def test_short_lines_repeat_too(documents):
+    texts = [(1, "Read more\n\n---\nOK\n}"), (2, "read more!\n\n---\nok\nNo"), (3, "日本\nno"), (4, "日本")]
+    got = {r.doc_id: r.removed_lines for r in fuzzy_lines.line_report(documents(texts)).collect()}
+    assert got == {1: [], 2: [0, 2, 3], 3: [1], 4: [0]}
 
 
 def test_lines_with_a_changed_long_word_are_found(documents):
