@@ -17,10 +17,9 @@ from dimflow.llm.graph import components
 from dimflow.llm.storage import numbered, stored
 
 MIN_SIMILARITY = 0.8
-PIECE_CHARS = 500
 GRAM_CHARS = 6
 SHORT_CHARS, SHORT_GRAM_CHARS = 50, 3  # one changed word touches most longer sequences of a short line
-BANDS, BAND_HASHES = 16, 4  # more bands find more similar pieces, more hashes in each make fewer other candidates
+BANDS, BAND_HASHES = 16, 4  # more bands find more similar lines, more hashes in each make fewer other candidates
 
 
 def normalised(line: Column) -> Column:
@@ -36,39 +35,39 @@ def compared_as(line: Column) -> Column:
     return F.transform(both, lambda x: F.when(x["text"] != "", x["text"]).otherwise(F.regexp_replace(x["line"], r"\s+", "")))[0]
 
 
-def buckets(pieces: DataFrame, gram_chars: int) -> DataFrame:
-    """``id``, ``count`` and ``bucket``: one row for each band of a piece's fingerprint.
+def buckets(lines: DataFrame, gram_chars: int) -> DataFrame:
+    """``id``, ``count`` and ``bucket``: one row for each band of a line's fingerprint.
 
     A fingerprint holds, for each of many fixed numbers, the hash of a character
-    sequence that is closest to it by exclusive or. Two pieces agree there as
+    sequence that is closest to it by exclusive or. Two lines agree there as
     often as they share sequences.
     """
-    grams = F.when(F.length("piece") <= gram_chars, F.array("piece")).otherwise(
-        F.regexp_extract_all("piece", F.lit(f"(?s)(?=(.{{{gram_chars}}}))"), F.lit(1)))
+    grams = F.when(F.length("text") <= gram_chars, F.array("text")).otherwise(
+        F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{gram_chars}}}))"), F.lit(1)))
     numbers = random.Random(1)
     closest = [F.min(F.col("hash").bitwiseXOR(F.lit(numbers.getrandbits(64) - (1 << 63)))).alias(f"h{i}")
                for i in range(BANDS * BAND_HASHES)]
-    # Dealt out by id before they are taken apart, pieces are smaller than their fingerprints.
-    prints = (pieces.repartition("id").select("id", "count", F.explode(grams).alias("gram"))
+    # Dealt out by id before they are taken apart, lines are smaller than their fingerprints.
+    prints = (lines.repartition("id").select("id", "count", F.explode(grams).alias("gram"))
               .select("id", "count", F.xxhash64("gram").alias("hash")).groupBy("id").agg(F.max("count").alias("count"), *closest))
     bands = [F.xxhash64(F.lit(gram_chars), F.lit(band), *(f"h{band * BAND_HASHES + i}" for i in range(BAND_HASHES))) for band in range(BANDS)]
     return prints.select("id", "count", F.explode(F.array(*bands)).alias("bucket"))
 
 
-def similar_pieces(pieces: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar pieces among candidates.
+def similar_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar lines among candidates.
 
-    Within a bucket, every piece is compared with the most frequent one, which
-    is usually what the others were copied from. After that, only pieces of a
+    Within a bucket, every line is compared with the most frequent one, which
+    is usually what the others were copied from. After that, only lines of a
     bucket that no links connect yet are compared with each other, so a large
     group of near-copies costs a few comparisons for each.
     """
-    found = buckets(pieces, GRAM_CHARS).union(buckets(pieces.where(F.length("piece") <= SHORT_CHARS), SHORT_GRAM_CHARS))
+    found = buckets(lines, GRAM_CHARS).union(buckets(lines.where(F.length("text") <= SHORT_CHARS), SHORT_GRAM_CHARS))
     bucket = Window.partitionBy("bucket")
     members = stored(
         found.withColumn("first", F.first("id").over(bucket.orderBy(F.desc("count"), "id")))
         .withColumn("members", F.count("*").over(bucket)).where("members > 1").select("bucket", "id", "first"), "line-buckets")
-    texts = pieces.select("id", "piece")
+    texts = lines.select("id", "text")
     close = stored(_alike(
         members.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(),
         texts, min_similarity), "line-links")
@@ -84,38 +83,46 @@ def similar_pieces(pieces: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
 
 def _alike(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs whose edit distance is at most the allowed share of the longer text."""
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("piece").alias("left")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("piece").alias("right")), "b"))
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"))
     allowed = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - min_similarity) + 1e-9).cast("int")
+    different = F.transform(F.transform(F.array(F.struct("left", "right")), _after_common_start), _after_common_start)
+    distance = F.transform(different, lambda p: F.call_function("levenshtein", p["left"], p["right"], F.col("allowed")))[0]
     return (both.withColumn("allowed", allowed)
             .where(F.abs(F.length("left") - F.length("right")) <= F.col("allowed"))
-            .where(F.expr("levenshtein(left, right, allowed)") >= 0).select("a", "b"))
+            .where(distance >= 0).select("a", "b"))
+
+
+def _after_common_start(pair: Column) -> Column:
+    """Both texts backwards, without the characters that they start with in common.
+
+    What two texts start or end with in common doesn't change their edit
+    distance, which takes time in proportion to the square of the length.
+    """
+    left, right = pair["left"], pair["right"]
+    same = lambda n, step: (n + step <= F.octet_length(left)) & (F.substr(left, n + 1, step) == F.substr(right, n + 1, step))
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(30))))
+    return F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(same(n, step), n + step).otherwise(n),
+        lambda n: F.struct(F.reverse(F.substr(left, n + 1)).alias("left"), F.reverse(F.substr(right, n + 1)).alias("right")))
 
 
 def repeated_lines(docs: DataFrame, row: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``row`` and ``lines``: places of the lines to remove from each document.
 
-    Only empty lines and white space always stay. A long line is compared in pieces of
-    up to 500 characters, and goes only if none of its pieces is the first of its
-    group.
+    Only empty lines and white space always stay.
     """
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), compared_as)
-    pieces = (
-        docs.select(F.col(row).alias("row"), F.posexplode(lines).alias("line", "text"))
-        .where("text != ''")
-        .select("row", "line", F.explode(
-            F.when(F.length("text") <= PIECE_CHARS, F.array("text"))
-            .otherwise(F.regexp_extract_all("text", F.lit(f".{{1,{PIECE_CHARS}}}"), F.lit(0)))).alias("piece"))
-        .select("row", "line", F.trim("piece").alias("piece")).withColumn("id", F.xxhash64("piece")))
-    distinct = stored(pieces.groupBy("id", "piece").count(), "line-pieces")
-    roots = components(similar_pieces(distinct, min_similarity)).withColumnRenamed("node", "id")
+    texts = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), compared_as)
+    lines = (docs.select(F.col(row).alias("row"), F.posexplode(texts).alias("line", "text"))
+             .where("text != ''").withColumn("id", F.xxhash64("text")))
+    distinct = stored(lines.groupBy("id", "text").count(), "distinct-lines")
+    roots = components(similar_lines(distinct, min_similarity)).withColumnRenamed("node", "id")
     places = stored(
-        pieces.select("row", "line", "id").join(roots, "id", "left")
+        lines.select("row", "line", "id").join(roots, "id", "left")
         .select("row", "line", F.coalesce("root", "id").alias("root")), "line-places")
     firsts = places.groupBy("root").agg(F.min(F.struct("row", "line")).alias("first"))
-    return (places.join(firsts, "root")
-            .groupBy("row", "line").agg(F.bool_or(F.struct("row", "line") == F.col("first")).alias("stays"))
-            .where("not stays").groupBy("row").agg(F.sort_array(F.collect_list("line")).alias("lines")))
+    return (places.join(firsts, "root").where(F.struct("row", "line") != F.col("first"))
+            .groupBy("row").agg(F.sort_array(F.collect_list("line")).alias("lines")))
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

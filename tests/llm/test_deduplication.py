@@ -103,3 +103,13 @@ def test_lines_with_a_changed_long_word_are_found(documents):
     texts += [(100 + i, " ".join(words[:i % 14] + [word()] + words[i % 14 + 1:])) for i, words in enumerate(lines)]
     got = {r.doc_id: r.n_removed for r in fuzzy_lines.line_report(documents(texts)).collect()}
     assert got == {i: int(i >= 100) for i, _ in texts}
+
+
+def test_long_lines_are_compared_as_a_whole(documents):
+    # Made-up lines of over 500 characters: a copy with a word more at its start,
+    # and one that puts together the halves of two others.
+    rng = random.Random(4)
+    a, b = ([("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7))) for _ in range(130)] for _ in range(2))
+    texts = [(1, " ".join(a)), (2, " ".join(b)), (3, " ".join(["inserted", *a])), (4, " ".join(a[:65] + b[65:]))]
+    got = {r.doc_id: r.n_removed for r in fuzzy_lines.line_report(documents(texts)).collect()}
+    assert got == {1: 0, 2: 0, 3: 1, 4: 0}
