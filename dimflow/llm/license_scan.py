@@ -1,14 +1,15 @@
 """Find licence wording in texts.
 
 All templates form one suffix automaton. A text streams through it once, which
-gives the longest match with any template at every word. Long matches that
+gives the longest match with any template at every word. A template that holds
+only a part of such a match is credited with that part. Long matches that
 follow each other in text and template are chained into spans, and a span
 counts if it covers enough of its template.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
 
 import pandas as pd
@@ -56,6 +57,11 @@ class TemplateAutomaton:
                 while self.longest[state] >= scan.min_words:
                     self.places[state].append((number, end))
                     state = self.suffix[state]
+        self.holders = [frozenset(number for number, _ in places) for places in self.places]
+        self.complete_at: list[list[int]] = [[] for _ in self.steps]
+        for number, (_, words) in enumerate(self.templates):
+            if len(words) >= scan.min_words:
+                self.complete_at[self._walk(words)[-1]].append(number)
 
     def _add(self, words: list[bytes]) -> list[int]:
         state, path = 0, []
@@ -105,7 +111,7 @@ class TemplateAutomaton:
     def scan_words(self, words: list[bytes]) -> tuple[list[tuple[str, int]], list[tuple[str, int, int, float]]]:
         """Places of phrases as (label, first word), and template spans as
         (label, first word, end, share of the template that is covered)."""
-        steps, longest, suffix = self.steps, self.longest, self.suffix
+        steps, longest, suffix, holders = self.steps, self.longest, self.suffix, self.holders
         found, matches = [], []
         state = length = 0
         for at, word in enumerate(words):
@@ -114,31 +120,39 @@ class TemplateAutomaton:
                 if state == 0:
                     continue
                 if length >= self.scan.min_words:
-                    matches.append((at - length, length, state))
+                    matches.append((at - length, length, state, holders[state]))
                 while there is None and state:
                     state = suffix[state]
                     there = steps[state].get(word)
                 length = longest[state]
                 if there is None:
                     continue
+            elif length >= self.scan.min_words and len(holders[there]) < len(holders[state]):
+                # Some templates end here or go on with another word.
+                matches.append((at - length, length, state, holders[state] - holders[there]))
             state, length = there, length + 1
             ending = state if length == longest[state] else suffix[state]
             while ending:
                 for number in self.phrases_at[ending]:
                     label, phrase = self.phrases[number]
                     found.append((label, at + 1 - len(phrase)))
+                for number in self.complete_at[ending]:
+                    size = len(self.templates[number][1])
+                    if size < length:  # it began after the match did, so the match isn't its own
+                        matches.append((at + 1 - size, size, ending, {number}))
                 ending = suffix[ending]
         if length >= self.scan.min_words:
-            matches.append((len(words) - length, length, state))
+            matches.append((len(words) - length, length, state, holders[state]))
         return found, self._chained(matches)
 
-    def _chained(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Join matches (first word, length, state) that go on in the same template."""
+    def _chained(self, matches: list[tuple[int, int, int, Set[int]]]) -> list[tuple[str, int, int, float]]:
+        """Join matches (first word, length, state, templates) that go on in the same template."""
         spans, opened = [], {}
-        for start, length, state in matches:
+        for start, length, state, numbers in matches:
             ends: dict[int, list[int]] = {}
             for number, end in self.places[state]:
-                ends.setdefault(number, []).append(end)
+                if number in numbers:
+                    ends.setdefault(number, []).append(end)
             for number, possible in ends.items():
                 span = opened.get(number)
                 if span and start - span["end"] <= self.scan.max_gap:
