@@ -7,8 +7,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimflow.llm import (bpe, exact_dedup, fuzzy_lines, license_scan, mixing, personal_data, simhash_dedup, toxicity,
-                         vector_search)
+from dimflow.llm import (bpe, collision_search, exact_dedup, fuzzy_lines, license_scan, mixing, personal_data,
+                         simhash_dedup, target_sample, toxicity, vector_search)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,11 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.nearest_neighbours(table(spark, folder, "embeddings"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return collision_search.near_embeddings(table(spark, folder, "embeddings"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return target_sample.target_sample_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
