@@ -3,8 +3,10 @@
 The feed is JSON text. Parsing it into a variant keeps numbers exact (a
 decimal stays a decimal, an integer beyond 64 bits stays exact) where
 ``from_json`` into strings or ``get_json_object`` would pass them through a
-double. All helpers are built-in expressions, so they stay inside whole-stage
-code generation.
+double. A variant itself turns numbers with an exponent or more than 38 digits
+into doubles, so these few are written out before parsing, and the longest are
+parsed as marked text that still counts as a number here. All helpers are built-in expressions, so they stay inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -13,11 +15,56 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OBJECT_MAP = "map<string,variant>"
+# Objects may repeat a key; the last value counts.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# Stands around a number that is kept as text: a character that Unicode reserves
+# for use inside programs, so that texts don't hold it.
+MARK = "\uFDD0"
+_EXACT = "^[0-9.-]{1,38}$"
+_PLAIN = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+"
+_INEXACT = rf"(?:{_PLAIN}[eE][+-]?+[0-9]++|(?=-?+[0-9.]{{39}}){_PLAIN})(?=[ \t\r\n]*+(?:[,\]}}]|\z))"
+# Everything up to the next such number: strings as a whole, other numbers, the rest.
+_BEFORE = rf'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?!{_INEXACT})[0-9-][0-9.]*+|[^"0-9-]++)*+)'
+_MAYBE_INEXACT = r"(?:^|[:,\[\s])-?[0-9][0-9.]*+(?:[eE]|(?<=[0-9.]{39}))"
+# Numbers with larger exponents stay as they were sent.
+_MAX_EXPONENT = 10_000
+
+
+def exact_numbers(text: Column) -> Column:
+    """JSON text whose numbers a variant holds exactly.
+
+    Exponents are written out, and numbers that are then too long become marked
+    strings. Anything else stays as it is, also text that isn't JSON.
+    """
+    parts = F.split(F.regexp_replace(text, f"{_BEFORE}({_INEXACT})", f"$1{MARK}$2{MARK}"), MARK)
+
+    def written(part: Column, place: Column) -> Column:
+        digits = plain_digits(part)
+        kept = F.when(digits.rlike(_EXACT), digits).otherwise(
+            F.concat(F.lit(f'"{MARK}'), digits, F.lit(f'{MARK}"')))
+        return F.when(place % 2 == 1, kept).otherwise(part)
+
+    return F.when(text.rlike(_MAYBE_INEXACT) & ~text.contains(MARK), F.array_join(F.transform(parts, written), "")).otherwise(text)
+
+
+def plain_digits(number: Column) -> Column:
+    """The text of a JSON number without exponent or needless zeros."""
+    whole, fraction = F.regexp_extract(number, r"^-?([0-9]+)", 1), F.regexp_extract(number, r"\.([0-9]+)", 1)
+    size = F.length(F.regexp_extract(number, "[eE][+-]?0*([0-9]*)$", 1))
+    exponent = F.when(size.between(1, 5), F.regexp_extract(number, "[eE](.+)$", 1).try_cast("int")).otherwise(0)
+    digits, point = F.concat(whole, fraction), F.length(whole) + exponent
+    before = F.when(point > 0, F.rpad(F.substring(digits, F.lit(1), point), point, "0")).otherwise("0")
+    after = F.when(point > 0, F.substring(digits, point + 1, F.length(digits))).otherwise(
+        F.concat(F.repeat(F.lit("0"), -point), digits))
+    sign = F.when(number.startswith("-") & number.rlike("^[^eE]*[1-9]"), "-").otherwise("")
+    text = F.concat(sign, F.regexp_replace(before, "^0+(?=[0-9])", ""), F.lit("."), after)
+    return F.when((size > 5) | (F.abs(exponent) > _MAX_EXPONENT), number).otherwise(F.regexp_replace(text, r"\.?0*$", ""))
 
 
 def parse(text: Column) -> Column:
     """Standard JSON text to a variant; null for anything that does not parse."""
-    return F.try_parse_json(text)
+    return F.try_parse_json(exact_numbers(text))
 
 
 def marked(text: Column) -> Column:
@@ -26,7 +73,7 @@ def marked(text: Column) -> Column:
     The parser stops after the first complete value and ignores the rest. With
     a checksum of the text behind it, text after the value can't go unnoticed.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), exact_numbers(text), F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
 def only_value(array: Column, text: Column) -> Column:
@@ -46,21 +93,22 @@ def field(value: Column, name: str) -> Column:
     return F.try_variant_get(value, f"$.{name}", "variant")
 
 
-def string_field(value: Column, name: str) -> Column:
-    """A top-level member when it is a JSON string, else null."""
-    member = field(value, name)
-    return F.when(kind(member) == "STRING", member.cast("string"))
+def string(value: Column) -> Column:
+    """A JSON string's characters, null for other kinds."""
+    text = value.cast("string")
+    return F.when((kind(value) == "STRING") & ~text.startswith(MARK), text)
 
 
 def is_number(value: Column) -> Column:
     k = kind(value)
-    return (k == "BIGINT") | (k == "DOUBLE") | k.startswith("DECIMAL") | (k == "INT") | (k == "FLOAT")
+    plain = (k == "BIGINT") | (k == "DOUBLE") | k.startswith("DECIMAL") | (k == "INT") | (k == "FLOAT")
+    return plain | ((k == "STRING") & value.cast("string").startswith(MARK))
 
 
-def number_field(value: Column, name: str, as_type: str = "double") -> Column:
-    """A top-level member when it is a JSON number, converted to ``as_type``."""
-    member = field(value, name)
-    return F.when(is_number(member), F.try_variant_get(member, "$", as_type))
+def number(value: Column) -> Column:
+    """A JSON number as a double, null for other kinds."""
+    exact = F.try_variant_get(value, "$", "double")
+    return F.when(is_number(value), F.coalesce(exact, cell_text(value).try_cast("double")))
 
 
 def object_map(value: Column) -> Column:
@@ -86,7 +134,10 @@ def cell_text(value: Column) -> Column:
     exact value without trailing fractional zeros, booleans ``true``/``false``,
     arrays and objects compact JSON with sorted keys, and JSON null gives null.
     """
-    return value.cast("string")
+    text = value.cast("string")
+    for mark in (f'"{MARK}', f'{MARK}"', MARK):
+        text = F.replace(text, F.lit(mark), F.lit(""))
+    return text
 
 
 def is_json_null(value: Column) -> Column:

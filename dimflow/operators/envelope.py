@@ -46,6 +46,7 @@ def parse_records(records: DataFrame, audit_fields: bool = True) -> DataFrame:
     read them.
     """
     value = F.col("value")
+    records.sparkSession.conf.set(J.REPEATED_KEYS, "true")
     # Parse once into a column of its own; members are then read from it.
     arrays = records.select("*", J.marked(value).alias("_array"))
     with_doc = arrays.select(*[F.col(c) for c in records.columns], J.only_value(F.col("_array"), value).alias("_doc"))
@@ -66,8 +67,7 @@ def parse_records(records: DataFrame, audit_fields: bool = True) -> DataFrame:
         return F.when(is_object, column)
 
     def string_member(name: str) -> Column:
-        member = F.col(f"_m_{name}")
-        return when_object(F.when(J.kind(member) == "STRING", member.cast("string")))
+        return when_object(J.string(F.col(f"_m_{name}")))
 
     ts_member = F.col("_m_ts")
     envelope = F.struct(
@@ -79,7 +79,7 @@ def parse_records(records: DataFrame, audit_fields: bool = True) -> DataFrame:
         string_member("database").alias("database"),
         string_member("table").alias("table_name"),
         string_member("type").alias("type"),
-        when_object(F.when(J.is_number(ts_member), F.try_variant_get(ts_member, "$", "double"))).alias("ts"),
+        when_object(J.number(ts_member)).alias("ts"),
         string_member("sql").alias("sql"),
         data.alias("data"),
         old.alias("old"),

@@ -284,8 +284,7 @@ def dim_row_key_forms(spark: SparkSession, folder: str) -> DataFrame:
     """How row keys arrive per source table: as numbers, as text, or otherwise."""
     routed = distinct_routed(Feed(spark, folder).plan).where(F.col("row_key").isNotNull())
     raw = F.try_element_at(F.col("data"), F.col("sink_row_key"))
-    kind = J.kind(raw)
-    form = F.when(kind == "STRING", F.lit("text")).when(J.is_number(raw), F.lit("number")).otherwise(F.lit("other"))
+    form = F.when(J.is_number(raw), F.lit("number")).when(J.kind(raw) == "STRING", F.lit("text")).otherwise(F.lit("other"))
     forms = routed.select("source_table", "row_key", form.alias("form"))
     per_key = forms.groupBy("source_table", "row_key").agg(
         F.max(F.when(F.col("form") == "number", 1).otherwise(0)).alias("_n"),

@@ -4,7 +4,10 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from dimflow.config import SyncConfig
+from dimflow.functions import json_values as J
 from dimflow.operators import envelope as E
 from dimflow.plans.sync import SyncPlan
 from dimflow.sources.topic import RECORD_SCHEMA
@@ -21,7 +24,7 @@ ADMISSION = [
     (True, '{"database":"shop","table":"t","type":"insert","data":{"id":null}}'),
     (True, '{"database":"shop","type":"insert","data":{"id":1}}'),
     (False, '{"database":"other","table":"t","type":"insert","data":{"id":1}}'),
-    (False, '{"database":"Marketing","table":"t","type":"insert","data":{"id":1}}'),
+    (False, '{"database":"Shop","table":"t","type":"insert","data":{"id":1}}'),
     (False, '{"table":"t","type":"insert","data":{"id":1}}'),
     (False, '{"database":"shop","table":"t","type":"bootstrap-start","data":{"id":1}}'),
     (False, '{"database":"shop","table":"t","type":"bootstrap-complete","data":{"id":1}}'),
@@ -48,11 +51,12 @@ def test_admission_cases(spark):
 
 
 def test_malformed_reasons(spark):
-    values = [None, "", "{'a':1}", '{"a":', "[1]", "null", "5", '"text"', "true", '{"a":1}']
+    values = [None, "", "{'a':1}", '{"a":', "[1]", "null", "5", '"text"', "true", '{"a":1}', '{"a":1,"a":2}', '{"a":1e3}',
+              '{1e3:1}', '{"a":01e3}', '{"a":+1e3}', '{"a":1.e3}', '{"a":1e3 1}', "1e3"]
     parsed = E.parse_records(_records(spark, values))
     got = [r.malformed for r in parsed.orderBy("offset").collect()]
     assert got == ["null", "not_json", "not_json", "not_json", "not_object", "not_object", "not_object",
-                   "not_object", "not_object", None]
+                   "not_object", "not_object", None, None, None, *["not_json"] * 5, "not_object"]
 
 
 CELLS = [
@@ -67,6 +71,18 @@ CELLS = [
     ('""', ""),
     ('"  Padded Text "', "  Padded Text "),
     ("null", None),
+    ("1e3", "1000"),
+    ("-1.50E+1", "-15"),
+    ("12345678901234567890123456789012345678901234567e-5", "123456789012345678901234567890123456789012.34567"),
+    ("1234567890123456789012345678901234567890123", "1234567890123456789012345678901234567890123"),
+    ("-0.000000000000000000000000000000000000000000012300", "-0.0000000000000000000000000000000000000000000123"),
+    ("5e-3", "0.005"),
+    ("0e5", "0"),
+    ("-0.0e1", "0"),
+    ('"1e3"', "1e3"),
+    ('[1e2, "x, 1e2, y", -2.50e0, {"b": 1e1, "a": 7}]', '[100,"x, 1e2, y",-2.5,{"a":7,"b":10}]'),
+    ('"quote \\" 1e3, [1e3]"', 'quote " 1e3, [1e3]'),
+    ("1e99999", "1e99999"),
 ]
 
 
@@ -90,3 +106,16 @@ def test_text_around_the_object_makes_a_record_malformed(spark):
     parsed = E.parse_records(spark.createDataFrame(rows, "offset int, value string"))
     assert [r.malformed for r in parsed.orderBy("offset").collect()] == [
         None, "not_object", "not_object", *["not_json"] * 6, "null"]
+
+
+def test_exact_numbers_count_as_numbers(spark):
+    data = '{"database":"shop","table":"t","type":"insert","ts":1.5e9,"data":"{\\"id\\":1e3,\\"id\\":2e3}"}'
+    row = E.parse_records(_records(spark, [data])).select("ts", "n_data", J.cell_text(F.col("data")["id"]).alias("id")).first()
+    assert tuple(row) == (1.5e9, 1, "2000")
+
+
+def test_long_texts_are_searched_for_numbers(spark):
+    text = '\\"e5 ' * 100_000
+    rows = [(0, '{"a":"' + text + '","b":[' + "1.5," * 100_000 + "1e1]}")]
+    parsed = E.parse_records(spark.createDataFrame(rows, "offset int, value string"))
+    assert parsed.first().malformed is None
