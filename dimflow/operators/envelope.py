@@ -161,3 +161,31 @@ def distinct_records(df: DataFrame) -> DataFrame:
     only those.
     """
     return df.dropDuplicates(RECORD_KEY)
+
+
+def message_id() -> Column:
+    """The same for all deliveries of a message: a digest of key and value."""
+    key = F.coalesce(F.concat(F.length("key").cast("string"), F.lit(":"), F.col("key")), F.lit("-"))
+    return F.sha2(F.concat(key, F.lit("\n"), F.col("value")), 256)
+
+
+def first_deliveries(events: DataFrame, columns: Iterable[str | Column]) -> DataFrame:
+    """``columns`` of the first record, by partition and offset, of each message.
+
+    Copies that a producer delivered again have equal keys and values, so
+    records of the same position count once too.
+    """
+    position = F.struct("partition", "offset", "topic")
+    first = events.groupBy(message_id().alias("message")).agg(F.min_by(F.struct(*columns), position).alias("event"))
+    return first.select("event.*")
+
+
+def image_text(name: str) -> Column:
+    """Cell text of one column of the row image; null if it is absent."""
+    return J.cell_text(F.try_element_at(F.col("data"), F.lit(name)))
+
+
+def image_time(name: str) -> Column:
+    """A column of the row image as a time; null if it isn't ``yyyy-MM-dd HH:mm:ss``."""
+    text = image_text(name)
+    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), text.try_cast("timestamp_ntz"))

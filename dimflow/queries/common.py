@@ -59,6 +59,12 @@ class Feed:
     def parsed(self) -> DataFrame:
         return E.parse_records(T.spread(self.records))
 
+    def events_of(self, *tables: str) -> DataFrame:
+        """Admitted events of the named source tables. Records whose text can't
+        name one of them are not parsed."""
+        records = self.records.where(E.may_name_table(tables))
+        return E.admit(E.parse_records(T.spread(records)), self.config).where(F.col("table_name").isin(*tables))
+
     @cached_property
     def rule_rows(self) -> DataFrame:
         return self.table(T.RULE_TABLE)
