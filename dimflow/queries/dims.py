@@ -209,19 +209,23 @@ def dim_deleted_rows(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("_last.o").alias("last_offset"))
 
 
-def merge_into_store(spark: SparkSession, folder: str) -> DimensionStore:
-    """A store seeded with the stored cells of the ruled sink tables, then the feed as one batch."""
-    feed = Feed(spark, folder)
-    store = DimensionStore(spark, new_work_dir(spark, "merge"))
-    initial = RuleLog(seed_rule_events(feed.rule_rows))
-    rules = initial.latest()
-    # The starting state: the valid stored rules are in force and their sink
-    # tables exist with the stored cells. It is committed as batch 0.
+def store_with_stored_cells(feed: Feed) -> DimensionStore:
+    """A new store in the state before the feed, committed as batch 0: the valid
+    stored rules are in force, and their sink tables exist with the stored cells."""
+    store = DimensionStore(feed.spark, new_work_dir(feed.spark, "merge"))
+    rules = RuleLog(seed_rule_events(feed.rule_rows)).latest()
     for row in rules.select("sink_table", "families").collect():
         store.create(row.sink_table, list(row.families))
     stored = feed.table(T.DIM_STORE).join(rules.select("sink_table"), "sink_table", "left_semi")
     store.write_batch(0, stored.select(*CELL_COLUMNS, F.lit(False).alias("deleted")))
     store.save_state(0, rules, rules.select("sink_table").distinct())
+    return store
+
+
+def merge_into_store(spark: SparkSession, folder: str) -> DimensionStore:
+    """A store seeded with the stored cells of the ruled sink tables, then the feed as one batch."""
+    feed = Feed(spark, folder)
+    store = store_with_stored_cells(feed)
     apply_batch(store, feed.records, 1, only_changes=True, config=feed.config)
     return store
 

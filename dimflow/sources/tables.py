@@ -14,6 +14,7 @@ TOPIC_LOG = "cdc_log"
 RULE_TABLE = "table_process_dim"
 START_OFFSETS = "start_offsets"
 DIM_STORE = "dim_store"
+RULE_EDITS = "rule_changes"
 
 
 def table_path(folder: str, name: str) -> str:
