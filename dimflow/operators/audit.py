@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimflow.config import BOOTSTRAP_COMPLETE, BOOTSTRAP_INSERT, BOOTSTRAP_START, UPDATE, SyncConfig
+from dimflow.config import BOOTSTRAP_COMPLETE, BOOTSTRAP_INSERT, BOOTSTRAP_START, DELETE, INSERT, UPDATE, SyncConfig
 from dimflow.functions import json_values as J
 from dimflow.functions.times import epoch_to_ntz, seconds_between
 from dimflow.operators import envelope as E
-from dimflow.operators.scans import gaps, prior_max
+from dimflow.operators.scans import carried, gaps, prior_max
 
 HOUR = 3600
 
@@ -269,6 +269,24 @@ def late_events(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     )
 
 
+def type_anomalies(parsed: DataFrame, config: SyncConfig) -> DataFrame:
+    """Events whose type contradicts what happened to their row before.
+
+    An insert makes a row present, a delete absent; before either it is unseen.
+    Repeated deliveries and rule changes are left out.
+    """
+    rows = E.admit(parsed, config).where(F.col("table_name") != config.rule_table)
+    events = E.first_deliveries(
+        rows, ["partition", "offset", "database", "table_name", id_text(F.col("data")).alias("row_key"), "type"],
+    ).where(F.col("row_key") != "")
+    state = F.when(F.col("type").isin(INSERT, BOOTSTRAP_INSERT), "present").when(F.col("type") == DELETE, "absent")
+    before = carried(events.withColumn("state", state), ["database", "table_name", "row_key"], ["partition", "offset"], ["state"])
+    found = F.coalesce("state", F.lit("unseen"))
+    odd = ((F.col("type") == INSERT) & (found == "present")) | (F.col("type").isin(UPDATE, DELETE) & (found != "present"))
+    return before.where(odd).select("partition", "offset", "database", "table_name", "row_key", "type",
+                                    F.concat_ws("_", "type", found).alias("anomaly"))
+
+
 def schema_drift(parsed: DataFrame, config: SyncConfig) -> DataFrame:
     """Columns seen per table: events carrying them, null count, first arrival."""
     recs = E.admit(parsed, config).where(F.col("table_name").isNotNull())

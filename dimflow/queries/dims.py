@@ -11,6 +11,7 @@ from dimflow.functions.times import epoch_to_ntz, ntz_to_epoch_micros
 from dimflow.operators import history as H
 from dimflow.operators import routing as R
 from dimflow.operators.fold import CELL_COLUMNS, delete_rows, fold, seq_of
+from dimflow.operators.profiles import customer_profiles
 from dimflow.operators.rules import RuleLog, seed_rule_events
 from dimflow.plans.jobs import apply_batch
 from dimflow.plans.sync import SyncPlan
@@ -101,6 +102,13 @@ def dim_sync_batch(spark: SparkSession, folder: str) -> DataFrame:
     return store.cells()
 
 
+def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's current value per label after the sync, with the customer's attributes."""
+    store, _ = sync_into_new_store(spark, folder)
+    wanted = ["dim_customer_label", "dim_customer_info"]
+    return customer_profiles(store.cells([name for name in wanted if store.exists(name)]))
+
+
 def dim_sync_unprojected(spark: SparkSession, folder: str) -> DataFrame:
     """The sync writing every column of each row image, not only the listed ones."""
     return Feed(spark, folder, project_columns=False).plan.cells()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimflow.operators import audit as A
 from dimflow.queries.common import Feed, parsed_feed
@@ -105,6 +106,16 @@ def cdc_late_events(spark: SparkSession, folder: str) -> DataFrame:
     return A.late_events(*parsed_feed(spark, folder))
 
 
+def cdc_type_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Events whose type contradicts their row's history."""
+    return A.type_anomalies(*parsed_feed(spark, folder))
+
+
+def cdc_type_anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each kind of contradiction occurs, per source table."""
+    return cdc_type_anomalies(spark, folder).groupBy("database", "table_name", "anomaly").agg(F.count("*").alias("events"))
+
+
 def cdc_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Columns per table with first appearance and null counts."""
     return A.schema_drift(*parsed_feed(spark, folder))

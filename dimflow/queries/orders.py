@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimflow.operators import facts
 from dimflow.operators import orders as O
 from dimflow.plans.order_totals import OrderTotals
 from dimflow.queries.common import Feed
@@ -24,3 +25,8 @@ def order_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     totals = OrderTotals(spark, new_work_dir(spark, "order-totals"))
     totals.apply(0, Feed(spark, folder).events_of(O.ORDERS))
     return totals.totals()
+
+
+def carts_without_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Cart additions that no order followed within a week."""
+    return facts.carts_without_order(Feed(spark, folder).events_of(facts.CARTS, O.ORDERS))

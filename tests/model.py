@@ -261,3 +261,18 @@ class Model:
             for key, row in rows.items()
             for (fam, q), v in row.items()
         )
+
+
+def feed_events(spark, folder):
+    """Admitted events in record order, and the positions that only repeat an earlier message."""
+    rows = {(r.partition, r.offset): r for r in spark.read.parquet(f"{folder}/cdc_log.parquet").collect()}
+    seen, copies, events = set(), set(), []
+    for at in sorted(rows):
+        row = rows[at]
+        if (row.key, row.value) in seen:
+            copies.add(at)
+        seen.add((row.key, row.value))
+        doc = parse(row.value)
+        if admitted(doc):
+            events.append((at, row, doc, data_of(doc)))
+    return events, copies

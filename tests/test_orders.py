@@ -14,21 +14,7 @@ from dimflow.plans.order_totals import OrderTotals
 from dimflow.queries import orders
 from dimflow.queries.common import Feed
 from dimflow.session import new_work_dir
-
-
-def feed_events(spark, folder):
-    """Admitted events in record order, and the positions that only repeat an earlier message."""
-    rows = {(r.partition, r.offset): r for r in spark.read.parquet(f"{folder}/cdc_log.parquet").collect()}
-    seen, copies, events = set(), set(), []
-    for at in sorted(rows):
-        row = rows[at]
-        if (row.key, row.value) in seen:
-            copies.add(at)
-        seen.add((row.key, row.value))
-        doc = model.parse(row.value)
-        if model.admitted(doc):
-            events.append((at, row, doc, model.data_of(doc)))
-    return events, copies
+from model import feed_events
 
 
 def amount_of(data):
