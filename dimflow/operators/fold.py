@@ -66,14 +66,29 @@ def fold_mutations(mutations: DataFrame) -> DataFrame:
     map-side; a window over each row's aggregated entries, a few per row
     whatever the row's share of the feed, then finds the last delete.
     """
-    latest = mutations.groupBy(*CELL_KEY).agg(
+    marked = _with_last_delete(mutations, [])
+    return marked.where(_ALIVE).select(*CELL_COLUMNS)
+
+
+# Cells written after their row's last delete.
+_ALIVE = "qualifier IS NOT NULL AND (deleted_seq IS NULL OR seq > deleted_seq)"
+
+
+def _with_last_delete(mutations: DataFrame, within: list[str]) -> DataFrame:
+    latest = mutations.groupBy(*within, *CELL_KEY).agg(
         F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")
     )
-    row = Window.partitionBy(*ROW_KEY)
+    row = Window.partitionBy(*within, *ROW_KEY)
     last_delete = F.max(F.when(F.col("qualifier").isNull(), F.col("seq"))).over(row)
-    marked = latest.withColumn("deleted_seq", last_delete)
-    alive = F.col("qualifier").isNotNull() & (F.col("deleted_seq").isNull() | (F.col("seq") > F.col("deleted_seq")))
-    return marked.where(alive).select(*CELL_COLUMNS)
+    return latest.withColumn("deleted_seq", last_delete)
+
+
+def batch_deltas(mutations: DataFrame) -> DataFrame:
+    """What each ``batch`` by itself writes: its cells, and a row with
+    ``deleted`` for every row it deleted. Takes :func:`fold_mutations`' input."""
+    marked = _with_last_delete(mutations, ["batch"])
+    return marked.where(f"qualifier IS NULL OR {_ALIVE}").select(
+        *CELL_COLUMNS, F.col("qualifier").isNull().alias("deleted"), "batch")
 
 
 def delete_rows(stored: DataFrame, deleted_keys: DataFrame) -> DataFrame:

@@ -128,8 +128,8 @@ def mutation_rows(written: DataFrame, project: bool = True) -> DataFrame:
     """Cell writes and row-delete markers of written events, in one pass.
 
     An upsert gives one row per non-null cell; a delete gives one marker row
-    with null family, qualifier and value. Columns: sink_table, row_key,
-    family, qualifier, value, seq.
+    with null family, qualifier and value. Columns: batch, sink_table,
+    row_key, family, qualifier, value, seq.
     """
     cells = non_null_cells(F.col("data"), F.col("columns") if project else None)
     as_items = F.transform(
@@ -140,6 +140,6 @@ def mutation_rows(written: DataFrame, project: bool = True) -> DataFrame:
     is_delete = F.col("action") == DELETE
     items = F.when(is_delete, marker).otherwise(as_items)
     family = F.when(is_delete, F.lit(None).cast("string")).otherwise(F.col("family"))
-    return written.select("sink_table", "row_key", family.alias("family"), "seq", F.inline(items)).select(
-        "sink_table", "row_key", "family", "qualifier", "value", "seq"
+    return written.select("batch", "sink_table", "row_key", family.alias("family"), "seq", F.inline(items)).select(
+        "batch", "sink_table", "row_key", "family", "qualifier", "value", "seq"
     )

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from dimflow.config import DELETE, SyncConfig
 from dimflow.operators import envelope as E
 from dimflow.operators import routing as R
-from dimflow.operators.fold import CELL_COLUMNS, fold_mutations, seq_of
+from dimflow.operators.fold import CELL_COLUMNS, batch_deltas, fold_mutations, seq_of
 from dimflow.operators.rules import RuleLog, decode_rule_events, seed_rule_events
 from dimflow.sources.tables import spread
 
@@ -153,7 +153,7 @@ class SyncPlan:
         events and are folded together.
         """
         project = self.config.project_columns if project is None else project
-        mutations = R.mutation_rows(self.written.where(F.col("survives")), project=project)
+        mutations = R.mutation_rows(self.written.where(F.col("survives")), project=project).drop("batch")
         if self.initial_cells is not None:
             final = self.rule_log.tables_by_batch().where(F.col("to_batch").isNull())
             kept = final.where(F.col("exists") & F.col("last_drop_batch").isNull()).select("sink_table")
@@ -164,6 +164,10 @@ class SyncPlan:
             mutations = mutations.unionByName(start)
         return fold_mutations(mutations)
 
+    def deltas(self) -> DataFrame:
+        """What every batch wrote to the sink tables that exist at the end, since they were created."""
+        return batch_deltas(R.mutation_rows(self.written.where(F.col("survives")), project=self.config.project_columns))
+
     def deleted_rows(self) -> DataFrame:
         """Rows with a surviving written delete: sink_table, row_key."""
         return self.written.where(F.col("survives") & (F.col("action") == DELETE)).select("sink_table", "row_key")

@@ -13,14 +13,15 @@ Reading folds the partitions: a row's cells are those written in or after
 its last tombstone's batch, and each cell takes its value from the latest
 batch. Dropping a table empties it first, so a later create starts empty.
 
-A second database holds the job's own state per batch: the rules in force,
-the sink tables that exist, and quarantined records.
+A second database holds the job's own state after the last two batches (the
+rules in force and the sink tables that exist) and quarantined records.
 """
 
 from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,8 +34,11 @@ from dimflow.operators.fold import CELL_COLUMNS, ROW_KEY
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, deleted boolean, batch bigint"
 STATE_SCHEMA = (
     "kind string, source_table string, sink_table string, columns array<string>, families array<string>, "
-    "sink_row_key string, batch bigint"
+    "sink_row_key string, batch bigint, slot int"
 )
+STATE_COLUMNS = ["kind", "source_table", "sink_table", "columns", "families", "sink_row_key"]
+DELTA_COLUMNS = ["row_key", "family", "qualifier", "value", "deleted"]
+COMPACTED_SCHEMA = f"{CELL_SCHEMA}, sink_table string"
 QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, reason string, batch bigint"
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -47,6 +51,17 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+@contextmanager
+def _overwriting(spark: SparkSession, mode: str):
+    """Replace all partitions of a table (static) or only those written to (dynamic)."""
+    before = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(OVERWRITE_MODE, before)
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -56,14 +71,16 @@ class StoreState:
     """Rules in force and sink tables that exist after a committed batch."""
 
     batch: int
+    slot: int  # its partition of the state table
     rules: DataFrame
     tables: DataFrame
     rows: DataFrame  # both, as the state table holds them
 
 
-def _state_of(batch: int, rows: DataFrame) -> StoreState:
+def _state_of(batch: int, slot: int, rows: DataFrame) -> StoreState:
     return StoreState(
         batch,
+        slot,
         rows.where(F.col("kind") == "rule").select("source_table", "sink_table", "columns", "families", "sink_row_key"),
         rows.where(F.col("kind") == "table").select("sink_table"),
         rows,
@@ -86,11 +103,12 @@ class DimensionStore:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(self.control)} LOCATION '{self.root}/{self.control}'")
         # The job's own tables live at fixed folders, so a new session finds
         # the committed state again and picks up its batch partitions.
-        for name, schema in (("state", STATE_SCHEMA), ("quarantine", QUARANTINE_SCHEMA)):
+        for name, schema, part in (("state", STATE_SCHEMA, "slot"), ("quarantine", QUARANTINE_SCHEMA, "batch"),
+                                   ("compacted", COMPACTED_SCHEMA, "sink_table")):
             location = f"{self.root}/{self.control}_tables/{name}"
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {_q(self.control)}.{name} ({schema}) USING parquet "
-                f"PARTITIONED BY (batch) LOCATION '{location}'"
+                f"PARTITIONED BY ({part}) LOCATION '{location}'"
             )
             if _path_exists(spark, location):
                 spark.sql(f"ALTER TABLE {_q(self.control)}.{name} RECOVER PARTITIONS")
@@ -107,6 +125,9 @@ class DimensionStore:
             new = self.create(row.sink_table, families.get(row.sink_table) or [])
             if new and _path_exists(self.spark, self._folder(row.sink_table)):
                 self.spark.sql(f"ALTER TABLE {self.qualified(row.sink_table)} RECOVER PARTITIONS")
+        for row in self.spark.table(f"{_q(self.control)}.compacted").select("sink_table").distinct().collect():
+            if self.exists(row.sink_table):
+                self._replace_with_compacted(row.sink_table)
 
     # -- catalog -------------------------------------------------------------
 
@@ -116,11 +137,10 @@ class DimensionStore:
     def _folder(self, name: str) -> str:
         return f"{self.root}/{self.namespace}/{name.lower()}"
 
-    def _overwrite_partition(self, table: str, batch: int, rows: DataFrame, columns: list[str]) -> None:
-        """Replace partition ``batch`` of ``table`` with ``rows``; other batches stay.
-"""
+    def _overwrite_partition(self, table: str, partition: str, rows: DataFrame, columns: list[str]) -> None:
+        """Replace one partition of ``table``, such as ``batch = 3``, with ``rows``; others stay."""
         # A micro-batch has a session of its own, which alone knows its frames.
-        rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch = {int(batch)}) SELECT * FROM {{rows}}",
+        rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition}) SELECT * FROM {{rows}}",
                               rows=rows.select(*columns))
 
     def exists(self, name: str) -> bool:
@@ -149,12 +169,8 @@ class DimensionStore:
         if not self.exists(name):
             return False
         # The table has a folder of its own, which DROP TABLE would leave as it is.
-        before = self.spark.conf.get(OVERWRITE_MODE)
-        self.spark.conf.set(OVERWRITE_MODE, "static")
-        try:
+        with _overwriting(self.spark, "static"):
             self.spark.createDataFrame([], CELL_SCHEMA).write.insertInto(self.qualified(name), overwrite=True)
-        finally:
-            self.spark.conf.set(OVERWRITE_MODE, before)
         self.spark.sql(f"DROP TABLE {self.qualified(name)}")
         return True
 
@@ -179,8 +195,7 @@ class DimensionStore:
                 part = delta.where(F.col("sink_table") == name)
                 if only_changes:
                     part = self._changes_only(name, batch, part)
-                self._overwrite_partition(self.qualified(name), batch, part,
-                                          ["row_key", "family", "qualifier", "value", "deleted"])
+                self._overwrite_partition(self.qualified(name), f"batch = {int(batch)}", part, DELTA_COLUMNS)
 
             # Tables are independent, so their writes run as concurrent jobs.
             with ThreadPoolExecutor(max_workers=max(1, min(8, len(touched)))) as pool:
@@ -218,39 +233,52 @@ class DimensionStore:
         return live.select("row_key", "family", "qualifier", "value")
 
     def compact(self, name: str, before: int | None = None) -> int | None:
-        """Fold a table's older batch partitions into the newest of them.
+        """Fold a table's batches into the newest of them.
 
         Only batches below ``before`` are folded, by default all but the
         latest, because that one may still be replayed and would then replace
-        its partition. The rewritten partition holds the current cells and a
-        tombstone for each row with cells in older partitions, which are then
-        dropped through the catalog. A crash between the two steps leaves a
-        correct table, and running it again gives the same result. Returns the
-        batch that now holds the folded ones, or None if there are none.
+        its partition. Afterwards nothing is left of deleted rows and
+        overwritten values. The table's new content is stored aside first: if
+        the job ends while the table is being replaced, the store completes it
+        when it is opened again. Returns the batch that now holds the folded
+        ones, or None if there are none.
         """
-        table = self.spark.table(self.qualified(name))
-        if before is None:
-            before = table.agg(F.max("batch")).first()[0] or 0
-        table = table.where(F.col("batch") < before)
-        last = table.agg(F.max("batch")).first()[0]
-        if last is None:
+        batches = self.batches(name)
+        folded = [b for b in batches if b < (batches[-1] if before is None and batches else before or 0)]
+        if not folded:
             return None
-        current = self.read_table(name, before=before).select(
-            "row_key", "family", "qualifier", "value", F.lit(False).alias("deleted"))
-        hidden = table.where((F.col("batch") < last) & ~F.col("deleted")).select("row_key").distinct().select(
-            "row_key", F.lit(None).cast("string").alias("family"), F.lit(None).cast("string").alias("qualifier"),
-            F.lit(None).cast("string").alias("value"), F.lit(True).alias("deleted"))
-        # Cut lineage: the new partition is computed from the table it replaces.
-        folded = materialize(current.unionByName(hidden))
-        self._overwrite_partition(self.qualified(name), last, folded,
-                                  ["row_key", "family", "qualifier", "value", "deleted"])
-        # One partition per committed batch: the list is as long as the table's history.
-        older = [int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()]
-        older = sorted(b for b in older if b < last)
-        if older:
-            specs = ", ".join(f"PARTITION (batch = {b})" for b in older)
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {specs}")
-        return int(last)
+        last = folded[-1]
+        rows = self.read_table(name, before=last + 1).select("*", F.lit(False).alias("deleted"), F.lit(last).cast("long").alias("batch"))
+        later = self.spark.table(self.qualified(name)).where(F.col("batch") > last)
+        self._overwrite_partition(f"{_q(self.control)}.compacted", f"sink_table = '{name}'", rows.unionByName(later), [*DELTA_COLUMNS, "batch"])
+        self._replace_with_compacted(name)
+        return last
+
+    def _replace_with_compacted(self, name: str) -> None:
+        aside = f"{_q(self.control)}.compacted"
+        rows = self.spark.table(aside).where(F.col("sink_table") == name).select(*DELTA_COLUMNS, "batch")
+        with _overwriting(self.spark, "static"):
+            rows.repartition("batch").write.insertInto(self.qualified(name), overwrite=True)
+        self._overwrite_partition(aside, f"sink_table = '{name}'", self.spark.createDataFrame([], CELL_SCHEMA), [*DELTA_COLUMNS, "batch"])
+        self.spark.sql(f"ALTER TABLE {aside} DROP IF EXISTS PARTITION (sink_table = '{name}')")
+
+    def batches(self, name: str) -> list[int]:
+        """The batches that a table holds changes of, oldest first."""
+        # One partition per committed batch since the last compaction.
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+        return sorted(int(r[0].split("=", 1)[1]) for r in partitions)
+
+    def write_history(self, deltas: DataFrame) -> None:
+        """Write the deltas of many batches at once.
+
+        ``deltas`` are those of :meth:`write_batch`, with their ``batch``.
+        Batches that a table already holds are replaced.
+        """
+        deltas = materialize(deltas)
+        for name in [r.sink_table for r in deltas.select("sink_table").distinct().collect()]:
+            part = deltas.where(F.col("sink_table") == name).repartition("batch")
+            with _overwriting(self.spark, "dynamic"):
+                part.select(*DELTA_COLUMNS, "batch").write.insertInto(self.qualified(name), overwrite=True)
 
     def cells(self, names: list[str] | None = None) -> DataFrame:
         """Current cells of every (or the named) table, with ``sink_table``."""
@@ -293,9 +321,14 @@ class DimensionStore:
         self._commit(batch, self.load_state(before=batch).rows)
 
     def _commit(self, batch: int, rows: DataFrame) -> None:
-        self._overwrite_partition(f"{_q(self.control)}.state", batch, rows,
-                                  ["kind", "source_table", "sink_table", "columns", "families", "sink_row_key"])
-        self._last_state = _state_of(batch, rows)
+        # The last batch may run again, from the state before it. So the new state
+        # takes the place of the one before that, and two are kept however long a
+        # stream runs.
+        earlier = self.load_state(before=batch)
+        slot = 1 - earlier.slot if earlier else 0
+        self._overwrite_partition(f"{_q(self.control)}.state", f"slot = {slot}", rows.withColumn("batch", F.lit(batch).cast("long")),
+                                  [*STATE_COLUMNS, "batch"])
+        self._last_state = _state_of(batch, slot, rows)
 
     def load_state(self, before: int | None = None) -> StoreState | None:
         """State committed by the last batch before ``before`` (any, if None)."""
@@ -306,15 +339,15 @@ class DimensionStore:
         commits = state.where(F.col("kind") == "commit")
         if before is not None:
             commits = commits.where(F.col("batch") < before)
-        last = commits.agg(F.max("batch")).collect()[0][0]
+        last = commits.orderBy(F.desc("batch")).select("batch", "slot").first()
         if last is None:
             return None
-        snap = materialize(state.where(F.col("batch") == last).drop("batch"))
-        return _state_of(int(last), snap)
+        snap = materialize(state.where((F.col("slot") == last.slot) & (F.col("batch") == last.batch)).select(*STATE_COLUMNS))
+        return _state_of(last.batch, last.slot, snap)
 
     def quarantine(self, batch: int, rejects: DataFrame) -> None:
         """Keep the batch's rejected records with their reason."""
-        self._overwrite_partition(f"{_q(self.control)}.quarantine", batch, rejects,
+        self._overwrite_partition(f"{_q(self.control)}.quarantine", f"batch = {int(batch)}", rejects,
                                   ["topic", "partition", "offset", "reason"])
 
     def quarantined(self) -> DataFrame:
