@@ -9,6 +9,7 @@ stand. Decoding looks every id up in the vocabulary's table of pieces.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from dimflow.llm.storage import stored
 
 FREQUENT_WORDS = 250_000
-MAX_FREQUENT_BYTES = 64  # longer words always take the join
+MAX_FREQUENT_BYTES = 64  # longer words are encoded where they stand
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -48,6 +49,18 @@ class WordTokenizer:
             self._loaded.no_truncation()
         return self._loaded
 
+    def release(self) -> None:
+        """Give the library's memory back to the system at the end of a task.
+
+        The Python process goes on to other tasks, and the C library would keep
+        what many small allocations took.
+        """
+        self._loaded = None
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it, others release by themselves
+        if trim:
+            trim(0)
+
     def encode(self, words: list[str]) -> list[bytes]:
         """Ids of each word as little-endian unsigned 32-bit integers."""
         return [np.array(e.ids, "<u4").tobytes()
@@ -82,6 +95,7 @@ def word_table(texts: DataFrame, tokenizer: WordTokenizer, at_most: int) -> dict
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("ids", pa.array(tokenizer.encode(batch["word"].to_pylist()), pa.binary()))
+        tokenizer.release()
 
     frequent = counts.where(F.col("count") >= least).select("word").mapInArrow(encoded, "word string, ids binary").toPandas()
     return dict(zip((w.encode() for w in frequent["word"]), map(bytes, frequent["ids"])))
@@ -102,6 +116,7 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, frequent_words: int = FREQ
         for batch in batches:
             ids = [_ids(text.as_py().encode().split(), known.value, tokenizer) for text in batch["text"]]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+        tokenizer.release()
 
     return texts.mapInArrow(all_ids, f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary")
 
