@@ -75,8 +75,8 @@ class WordTokenizer:
         return table
 
 
-def word_table(texts: DataFrame, tokenizer: WordTokenizer, at_most: int) -> dict[bytes, bytes]:
-    """Ids of the most frequent words in ``text``, by word.
+def word_table(texts: DataFrame, tokenizer: WordTokenizer, at_most: int) -> bytes:
+    """The most frequent words in ``text`` and their ids, as an Arrow stream.
 
     These are all words above the smallest count that no more than ``at_most``
     words reach; long words are left out, so the table's size is bounded.
@@ -89,16 +89,22 @@ def word_table(texts: DataFrame, tokenizer: WordTokenizer, at_most: int) -> dict
     until = F.sum("words").over(Window.orderBy(F.desc("count")))
     least = (counts.groupBy("count").agg(F.count("*").alias("words")).withColumn("until", until)
              .where(F.col("until") <= at_most).agg(F.min("count")).first()[0])
-    if least is None:
-        return {}
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("ids", pa.array(tokenizer.encode(batch["word"].to_pylist()), pa.binary()))
         tokenizer.release()
 
-    frequent = counts.where(F.col("count") >= least).select("word").mapInArrow(encoded, "word string, ids binary").toPandas()
-    return dict(zip((w.encode() for w in frequent["word"]), map(bytes, frequent["ids"])))
+    frequent = counts.where(F.col("count") >= F.lit(least)).select("word").mapInArrow(encoded, "word string, ids binary").toArrow()
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, frequent.schema) as writer:
+        writer.write_table(frequent)
+    return stream.getvalue().to_pybytes()
+
+
+def _by_word(table: bytes) -> dict[bytes, bytes]:
+    rows = pa.ipc.open_stream(table).read_all()
+    return dict(zip(rows["word"].cast(pa.binary()).to_pylist(), rows["ids"].to_pylist()))
 
 
 def encode(docs: DataFrame, tokenizer: WordTokenizer, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -110,12 +116,15 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, frequent_words: int = FREQ
     ``frequent_words`` bounds the table that every task holds.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = docs.sparkSession.sparkContext.broadcast(word_table(texts, tokenizer, frequent_words))
+    table = docs.sparkSession.sparkContext.broadcast(word_table(texts, tokenizer, frequent_words))
+    tokenizer.release()
 
     def all_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _by_word(table.value)
         for batch in batches:
-            ids = [_ids(text.as_py().encode().split(), known.value, tokenizer) for text in batch["text"]]
+            ids = [_ids(text.as_py().encode().split(), known, tokenizer) for text in batch["text"]]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+        del known
         tokenizer.release()
 
     return texts.mapInArrow(all_ids, f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary")
