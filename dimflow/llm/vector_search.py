@@ -2,10 +2,9 @@
 
 Vectors are dealt into shards of bounded size. Each shard is a tree of pages:
 a page has a routing vector, the radius that covers all vectors below it and
-its distance to the page above. A query visits the most promising page first
-and stops when no page left can hold a better vector. By the triangle
-inequality, the stored distances rule out most pages and vectors before
-anything is computed for them.
+its distance to the page above. Queries visit the most promising page first and
+stop when no page left can hold a better vector. By the triangle inequality, the
+stored distances rule out pages and vectors before anything is computed for them.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from dimflow.llm.storage import stored
 
 SHARD_ROWS = 16_384     # vectors in one tree
 QUERY_ROWS = 16_384     # queries that meet a tree at a time
+TOGETHER = 256          # queries that visit pages together
 PAGE_ROWS = 128
 FANOUT = 16
 
@@ -74,42 +74,56 @@ class MTree:
         return page
 
     def search(self, query: np.ndarray, k: int, ids: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the best ``k``, ties to the smaller of ``ids``;
-        the row ``skip`` takes no part."""
-        best, scores = np.empty(0, int), np.empty(0)
-        if self.root is None or k < 1:
-            return best, scores
-        query = query.astype(np.float64)
-        point, base = np.append(query, 0.0), query @ query + self.length
+        """:meth:`search_all` for one query."""
+        return self.search_all(query[None], k, ids, np.array([skip]))[0]
+
+    def search_all(self, queries: np.ndarray, k: int, ids: np.ndarray, skip: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Rows and scores of the best ``k`` for each query, ties to the smaller
+        of ``ids``; its row in ``skip`` takes no part.
+
+        The page that promises most to any query comes first. It takes along all
+        queries whose bounds don't rule it out, and they are compared at once.
+        """
+        queries = queries.astype(np.float64)
+        scores, best = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -1)
+        if self.root is not None and k > 0:
+            self._visit(queries, ids, skip, scores, best)
+        return [(rows[rows >= 0], found[rows >= 0]) for rows, found in zip(best, scores)]
+
+    def _visit(self, queries: np.ndarray, ids: np.ndarray, skip: np.ndarray, scores: np.ndarray, best: np.ndarray) -> None:
+        points = np.column_stack([queries, np.zeros(len(queries))])
+        base = (queries ** 2).sum(axis=1) + self.length
         slack = self.slack + 1e-6 * np.sqrt(base)
-        limit = np.inf
-        first = np.linalg.norm(self.root.route - point)
-        queue, number = [(0.0, 0, first, self.root)], 0
+        limit = np.full(len(queries), np.inf)
+        queue, number = [(0.0, 0, np.arange(len(queries)), np.linalg.norm(points - self.root.route, axis=1), self.root)], 0
         while queue:
-            bound, _, distance, page = heapq.heappop(queue)
-            if bound > limit:
-                break
-            possible = np.abs(page.to_route - distance)
+            _, _, asked, distance, page = heapq.heappop(queue)
+            able = distance - page.radius <= limit[asked]
+            asked, distance = asked[able], distance[able]
+            if not len(asked):
+                continue
+            # By the triangle inequality, nothing on the page is nearer than this.
+            least = np.abs(page.to_route - distance[:, None])
             if page.rows is not None:
-                rows = page.rows[possible <= limit]
-                rows = rows[rows != skip]
-                if not len(rows):
-                    continue
-                best = np.concatenate([best, rows])
-                scores = np.concatenate([scores, self.vectors[rows] @ query])
-                order = np.lexsort((ids[best], -scores))[:k]
-                best, scores = best[order], scores[order]
-                if len(best) == k:
-                    limit = np.sqrt(max(base - 2 * scores[-1], 0.0)) + slack
+                rows = page.rows[(least <= limit[asked, None]).any(axis=0)]
+                found = queries[asked] @ self.vectors[rows].T
+                found[rows == skip[asked, None]] = -np.inf
+                better = found.max(axis=1, initial=-np.inf) >= np.maximum(scores[asked, -1], -1e300)
+                asked, found = asked[better], found[better]
+                every = np.hstack([scores[asked], found])
+                row = np.hstack([best[asked], np.where(np.isfinite(found), rows, -1)])
+                order = np.lexsort((np.where(row >= 0, ids[row], np.iinfo(np.int64).max), -every), axis=1)[:, :scores.shape[1]]
+                scores[asked], best[asked] = np.take_along_axis(every, order, 1), np.take_along_axis(row, order, 1)
+                full = asked[np.isfinite(scores[asked, -1])]
+                limit[full] = np.sqrt(np.maximum(base[full] - 2 * scores[full, -1], 0.0)) + slack[full]
                 continue
-            for child, least in zip(page.children, possible):
-                if least - child.radius > limit:
-                    continue
-                away = np.linalg.norm(child.route - point)
-                if away - child.radius <= limit:
+            for child, bound in zip(page.children, least.T):
+                possible = bound - child.radius <= limit[asked]
+                if possible.any():
+                    some = asked[possible]
+                    away = np.linalg.norm(points[some] - child.route, axis=1)
                     number += 1
-                    heapq.heappush(queue, (max(away - child.radius, 0.0), number, away, child))
-        return best, scores
+                    heapq.heappush(queue, (max((away - child.radius).min(), 0.0), number, some, away, child))
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -151,13 +165,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         numbers = data["row"].to_numpy()
         ids = data["vec_id"].fillna(np.iinfo(np.int64).max).to_numpy(np.int64)
         own = dict(zip(numbers.tolist(), range(len(numbers))))
-        found = []
-        for row, query_id, query in zip(wanted["row"], wanted["vec_id"], _matrix(wanted["vector"], width)):
-            best, scores = tree.search(query, k, ids, own.get(row, -1))
-            found.append(pd.DataFrame({"query_row": row, "query_id": query_id, "row": numbers[best],
-                                       "vec_id": data["vec_id"].iloc[best].to_numpy(), "score": scores.astype("int64")}))
-        return pd.concat(found) if found else pd.DataFrame(
-            {c: pd.Series(dtype="int64") for c in ("query_row", "query_id", "row", "vec_id", "score")})
+        queries, skip = _matrix(wanted["vector"], width), np.array([own.get(row, -1) for row in wanted["row"]], int)
+        found = [pair for i in range(0, len(queries), TOGETHER)
+                 for pair in tree.search_all(queries[i:i + TOGETHER], k, ids, skip[i:i + TOGETHER])]
+        count, best = [len(rows) for rows, _ in found], np.concatenate([np.empty(0, int), *[rows for rows, _ in found]])
+        return pd.DataFrame({
+            "query_row": np.repeat(wanted["row"].to_numpy(), count), "query_id": np.repeat(wanted["vec_id"].astype("Int64").array, count),
+            "row": numbers[best], "vec_id": data["vec_id"].astype("Int64").array[best],
+            "score": np.concatenate([np.empty(0), *[s for _, s in found]]).astype("int64")})
 
     found = asked.groupBy("shard", "block").cogroup(here.groupBy("shard", "block")).applyInPandas(
         lambda key, wanted, data: search(key, data, wanted),

@@ -20,6 +20,21 @@ def test_tree_search_equals_brute_force(kind):
         assert best.tolist() == want and found.tolist() == scores[want].tolist()
 
 
+def test_neighbours_over_several_shards_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 300)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 40)
+    monkeypatch.setattr(vector_search, "TOGETHER", 16)
+    vectors = np.random.default_rng(8).integers(-4, 5, (1000, 6)) / 256
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = np.round(vectors * 256).astype(int)
+    want = []
+    for q in range(0, 1000, 10):
+        scores = whole @ whole[q]
+        order = [i for i in np.lexsort((np.arange(1000), -scores)) if i != q][:5]
+        want += [(q, rank, i, scores[i]) for rank, i in enumerate(order, 1)]
+    assert sorted(map(tuple, vector_search.nearest_neighbours(frame, every=10, k=5).collect())) == want
+
+
 def test_neighbours_of_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, None), (3, [None, 1.0]), (4, [float("nan"), 1.0]), (None, [2.0, 0.0])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
