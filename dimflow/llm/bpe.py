@@ -22,10 +22,23 @@ from pyspark.sql import functions as F
 from dimflow.llm.storage import stored
 
 FREQUENT_WORDS = 250_000
+TEXTS_TOGETHER = 1_000  # of one task that are in memory with their ids
 MAX_FREQUENT_BYTES = 64  # longer words are encoded where they stand
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    A Python worker goes on to other tasks, and the C library would keep what
+    many small allocations took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it, others release by themselves
+    if trim:
+        trim(0)
+
+
 class WordTokenizer:
     """A tokenizers-library vocabulary that never joins words across white
     space. It travels to the tasks as text, so only the driver reads the file."""
@@ -50,16 +63,9 @@ class WordTokenizer:
         return self._loaded
 
     def release(self) -> None:
-        """Give the library's memory back to the system at the end of a task.
-
-        The Python process goes on to other tasks, and the C library would keep
-        what many small allocations took.
-        """
+        """Unload the library at the end of a task."""
         self._loaded = None
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it, others release by themselves
-        if trim:
-            trim(0)
+        release_memory()
 
     def encode(self, words: list[str]) -> list[bytes]:
         """Ids of each word as little-endian unsigned 32-bit integers."""
@@ -122,8 +128,10 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, frequent_words: int = FREQ
     def all_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _by_word(table.value)
         for batch in batches:
-            ids = [_ids(text.as_py().encode().split(), known, tokenizer) for text in batch["text"]]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+            for at in range(0, len(batch), TEXTS_TOGETHER):
+                some = batch.slice(at, TEXTS_TOGETHER)
+                ids = [_ids(text.as_py().encode().split(), known, tokenizer) for text in some["text"]]
+                yield pa.RecordBatch.from_pydict({"doc_id": some["doc_id"], "ids": pa.array(ids, pa.binary())})
         del known
         tokenizer.release()
 
@@ -144,8 +152,10 @@ def decode(ids: Column, tokenizer: WordTokenizer) -> Column:
     pieces = tokenizer.pieces()
 
     @F.pandas_udf("string")
-    def text(column: pd.Series) -> pd.Series:
-        return pd.Series([" ".join(pieces[np.frombuffer(bytes(x), "<u4")]) for x in column], dtype=object)
+    def text(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for column in columns:
+            yield pd.Series([" ".join(pieces[np.frombuffer(bytes(x), "<u4")]) for x in column], dtype=object)
+            release_memory()
 
     return text(ids)
 
