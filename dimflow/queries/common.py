@@ -7,6 +7,7 @@ snapshots, and returns a DataFrame.
 
 from __future__ import annotations
 
+import json
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,25 +16,40 @@ from pyspark.sql import functions as F
 from dimflow.config import SyncConfig
 from dimflow.operators import envelope as E
 from dimflow.plans.sync import SyncPlan
+from dimflow.sinks.batches import path_exists
 from dimflow.sources import tables as T
 
 
 CONFIG_SUFFIX = "_config"
 
 
+# Names the databases of a stored feed, as {"business_db": ..., "config_db": ...}.
+SETTINGS_FILE = "deployment.json"
+
+
+def stored_settings(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The settings file beside the tables; empty if there is none."""
+    path = f"{folder}/{SETTINGS_FILE}"
+    return json.loads(spark.read.text(path, wholetext=True).first()[0]) if path_exists(spark, path) else {}
+
+
 def config_of(records: DataFrame, **settings) -> SyncConfig:
-    """The databases that a stored feed is about.
+    """The databases that a stored feed without a settings file is about.
 
     Rules are changed in the configuration database, which is named like the
     business database with a suffix; of several such databases, the one with
-    most rule changes counts. ``settings`` are further fields of the result.
+    most rule changes counts. Without rule changes, the business database is the
+    one with most events. ``settings`` are further fields of the result.
     """
     changes = E.parse_records(records.where(F.col("value").contains(f'"{T.RULE_TABLE}"'))).where(
         (F.col("table_name") == T.RULE_TABLE) & F.col("database").endswith(CONFIG_SUFFIX))
-    found = changes.groupBy("database").count().orderBy(F.desc("count"), "database").first()
-    if found is None:
-        raise ValueError("the feed has no rule changes to tell its databases from; pass a SyncConfig")
-    return SyncConfig(found.database.removesuffix(CONFIG_SUFFIX), found.database, **settings)
+    every = E.parse_records(records).where(F.col("database").isNotNull())
+    for events in (changes, every):
+        found = events.groupBy("database").count().orderBy(F.desc("count"), "database").first()
+        if found:
+            name = found.database.removesuffix(CONFIG_SUFFIX)
+            return SyncConfig(name, name + CONFIG_SUFFIX, **settings)
+    return SyncConfig("", CONFIG_SUFFIX, **settings)
 
 
 class Feed:
@@ -46,7 +62,8 @@ class Feed:
 
     @cached_property
     def config(self) -> SyncConfig:
-        return config_of(self.records, **self.settings)
+        names = stored_settings(self.spark, self.folder)
+        return SyncConfig(**names, **self.settings) if names else config_of(self.records, **self.settings)
 
     def table(self, name: str) -> DataFrame:
         return T.read_table(self.spark, self.folder, name)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from dimflow.lineage import materialize
 from dimflow.operators.fold import CELL_COLUMNS, ROW_KEY
+from dimflow.sinks.batches import path_exists
 
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, deleted boolean, batch bigint"
 STATE_SCHEMA = (
@@ -43,14 +44,6 @@ QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, reason string,
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 @contextmanager
 def _overwriting(spark: SparkSession, mode: str):
     """Replace all partitions of a table (static) or only those written to (dynamic)."""
@@ -110,7 +103,7 @@ class DimensionStore:
                 f"CREATE TABLE IF NOT EXISTS {_q(self.control)}.{name} ({schema}) USING parquet "
                 f"PARTITIONED BY ({part}) LOCATION '{location}'"
             )
-            if _path_exists(spark, location):
+            if path_exists(spark, location):
                 spark.sql(f"ALTER TABLE {_q(self.control)}.{name} RECOVER PARTITIONS")
         self._register_committed()
 
@@ -123,7 +116,7 @@ class DimensionStore:
         families = {r.sink_table: r.families for r in state.rules.select("sink_table", "families").collect()}
         for row in state.tables.collect():
             new = self.create(row.sink_table, families.get(row.sink_table) or [])
-            if new and _path_exists(self.spark, self._folder(row.sink_table)):
+            if new and path_exists(self.spark, self._folder(row.sink_table)):
                 self.spark.sql(f"ALTER TABLE {self.qualified(row.sink_table)} RECOVER PARTITIONS")
         for row in self.spark.table(f"{_q(self.control)}.compacted").select("sink_table").distinct().collect():
             if self.exists(row.sink_table):
