@@ -7,6 +7,7 @@ from dimflow.functions.names import snake_to_camel
 from dimflow.queries import io, snapshot
 from dimflow.queries.common import Feed
 from dimflow.sources import tables as T
+from helpers import rows_of
 
 
 def test_snapshot_events_carry_every_row_and_column(spark):
@@ -62,6 +63,19 @@ def test_keyed_messages_share_a_partition_and_keep_order(spark):
         assert positions == list(range(len(positions)))
 
 
+def log_in_several_files(spark, folder):
+    """A copy of the smallest feed whose topic log is a folder of files; returns its records."""
+    records = T.read_topic_log(spark, data_folder("sf0.001"))
+    records.repartition(3).write.parquet(T.table_path(folder, T.TOPIC_LOG))
+    return records
+
+
+def test_stream_reads_a_log_of_several_files(spark, tmp_path):
+    records = log_in_several_files(spark, str(tmp_path)).distinct()
+    got = io.source_topic_stream(spark, str(tmp_path))
+    assert rows_of(got) == rows_of(records.select(*got.columns))
+
+
 def test_camel_case_names():
     assert snake_to_camel("customer_name") == "customerName"
     assert snake_to_camel("id") == "id"
