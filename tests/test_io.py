@@ -6,6 +6,7 @@ from conftest import data_folder
 from dimflow.functions.names import snake_to_camel
 from dimflow.queries import io, snapshot
 from dimflow.queries.common import Feed
+from dimflow.queries.feed import cdc_admit
 from dimflow.sources import tables as T
 from helpers import rows_of
 
@@ -76,6 +77,12 @@ def test_stream_reads_a_log_of_several_files(spark, tmp_path):
     assert rows_of(got) == rows_of(records.select(*got.columns))
 
 
+def test_transform_runs_over_a_log_of_several_files(spark, tmp_path):
+    log_in_several_files(spark, str(tmp_path))
+    got = io.stream_microbatch(spark, str(tmp_path)).select("partition", "offset")
+    assert rows_of(got) == rows_of(cdc_admit(spark, str(tmp_path)).select("partition", "offset").distinct())
+
+
 def test_camel_case_names():
     assert snake_to_camel("customer_name") == "customerName"
     assert snake_to_camel("id") == "id"
