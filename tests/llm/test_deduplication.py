@@ -105,6 +105,15 @@ def test_lines_with_a_changed_long_word_are_found(documents):
     assert got == {i: int(i >= 100) for i, _ in texts}
 
 
+def test_fingerprints_agree_as_often_as_lines_share_sequences():
+    # Made-up lines; equal ones agree in all bands wherever they stand, others in none.
+    line = "the quick brown foxes jumped over seventeen sleeping dogs near the riverside"
+    near = line.replace("quick", "slow")
+    found = fuzzy_lines.band_hashes([line, "ab", near, "ab", "entirely different words in this one", line], 6)
+    assert (found[0] == found[5]).all() and (found[1] == found[3]).all()
+    assert (found[0] == found[2]).any() and not (found[0] == found[4]).any() and not (found[0] == found[1]).any()
+
+
 def test_long_lines_are_compared_as_a_whole(documents):
     # Made-up lines of over 500 characters: a copy with a word more at its start,
     # and one that puts together the halves of two others.
