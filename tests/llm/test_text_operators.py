@@ -4,6 +4,7 @@ import os
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dimflow.llm import bpe, license_scan, personal_data, toxicity
@@ -83,6 +84,14 @@ def test_known_spans_stay_and_others_never_overlap(documents):
         assert all(s is t or s.end <= t.start or t.end <= s.start for s in added for t in row.spans)
 
 
+def test_every_proposal_is_an_example(spark):
+    # Made-up proposals: a kind so rare that a sample of 40,000 could miss it.
+    rows = spark.range(60_000).selectExpr(
+        "id AS row", "CAST(id AS int) AS start", "if(id = 7, 'ip', 'card') AS kind", "array(double(id % 3)) AS features", "id % 2 = 0 AS known")
+    got = {(r.kind, r.label): r.n for r in personal_data._examples(rows).groupBy("kind", "label").agg(F.sum("weight").alias("n")).collect()}
+    assert got == {("card", 0): 29_999, ("card", 1): 30_000, ("ip", 0): 1}
+
+
 def test_naming_a_group_does_not_make_a_text_toxic(spark, documents):
     # Made-up labels, in which toxic texts often name one group.
     texts = [(i, f"{'muslims are awful idiots' if i % 2 else 'the weather is fine'} w{i}") for i in range(400)]
