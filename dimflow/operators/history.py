@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.config import DELETE
-from dimflow.operators.routing import explode_cells
 from dimflow.operators.scans import running
 
 ROW = ["sink_table", "row_key"]
@@ -22,15 +21,15 @@ def _pos():
     return F.struct(F.col("partition").alias("p"), F.col("offset").alias("o"))
 
 
-def cell_history(written: DataFrame, project: bool = True) -> DataFrame:
+def cell_history(written: DataFrame) -> DataFrame:
     """Every change of every cell: the writing position, value and the value it replaced.
 
     ``written``: written events of one batch, one per position, with
-    partition, offset, sink_table, row_key, family, action, data, columns.
+    partition, offset, sink_table, row_key, family, action, items.
     A write of the value a cell already holds is not a change; after a row
     delete the previous value is null.
     """
-    writes = explode_cells(written.where(F.col("action") != DELETE), project=project).select(
+    writes = written.where(F.col("action") != DELETE).select(*ROW, "family", "partition", "offset", F.inline("items")).select(
         *CELL, "partition", "offset", "value"
     )
     deletes = written.where(F.col("action") == DELETE).select(*ROW, "partition", "offset")
