@@ -75,6 +75,8 @@ def test_stream_reads_a_log_of_several_files(spark, tmp_path):
     records = log_in_several_files(spark, str(tmp_path)).distinct()
     got = io.source_topic_stream(spark, str(tmp_path))
     assert rows_of(got) == rows_of(records.select(*got.columns))
+    one_file = io.source_topic_stream(spark, data_folder("sf0.001"))
+    assert rows_of(one_file) == rows_of(got)
 
 
 def test_transform_runs_over_a_log_of_several_files(spark, tmp_path):
