@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from dimflow.llm import exact_dedup, fuzzy_lines, simhash_dedup
@@ -105,13 +106,10 @@ def test_lines_with_a_changed_long_word_are_found(documents):
     assert got == {i: int(i >= 100) for i, _ in texts}
 
 
-def test_fingerprints_agree_as_often_as_lines_share_sequences():
-    # Made-up lines; equal ones agree in all bands wherever they stand, others in none.
-    line = "the quick brown foxes jumped over seventeen sleeping dogs near the riverside"
-    near = line.replace("quick", "slow")
-    found = fuzzy_lines.band_hashes([line, "ab", near, "ab", "entirely different words in this one", line], 6)
-    assert (found[0] == found[5]).all() and (found[1] == found[3]).all()
-    assert (found[0] == found[2]).any() and not (found[0] == found[4]).any() and not (found[0] == found[1]).any()
+def test_fingerprints_hold_the_closest_hashes():
+    hashes = [[5, -7, 1 << 40], [0], [3, 3, -(1 << 63)]]
+    got = fuzzy_lines.fingerprints(pa.array([[1], *hashes]).slice(1))
+    assert got.tolist() == [[min(h ^ int(number) for h in line) for number in fuzzy_lines.NUMBERS] for line in hashes]
 
 
 def test_long_lines_are_compared_as_a_whole(documents):
