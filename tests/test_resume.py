@@ -6,8 +6,10 @@ import sys
 
 import model
 from conftest import data_folder
-from dimflow.queries import resume
+from dimflow.queries import dims, io, resume
 from dimflow.session import new_work_dir
+from dimflow.streaming import sync_stream
+from helpers import rows_of
 
 # Applies made-up batches first..last to the store in a process of its own.
 PROCESS = """
@@ -45,3 +47,9 @@ def test_stream_resume_equals_two_batches_of_the_model(spark):
     m.run_batch(first)
     m.run_batch(rest)
     assert got == m.cells()
+
+
+def test_batches_too_large_to_keep_are_applied_alike(spark, monkeypatch):
+    monkeypatch.setattr(sync_stream, "KEPT_RECORDS", 0)
+    folder = data_folder("sf0.001")
+    assert rows_of(io.dim_sync_stream(spark, folder)) == rows_of(dims.dim_sync_batch(spark, folder))
