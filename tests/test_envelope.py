@@ -119,3 +119,23 @@ def test_long_texts_are_searched_for_numbers(spark):
     rows = [(0, '{"a":"' + text + '","b":[' + "1.5," * 100_000 + "1e1]}")]
     parsed = E.parse_records(spark.createDataFrame(rows, "offset int, value string"))
     assert parsed.first().malformed is None
+
+
+def test_envelopes_are_built_by_compiled_code(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # its plans show only later what is compiled
+    try:
+        plan = E.parse_records(_records(spark, ["{}"]))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    generators = [line for line in plan.splitlines() if "Generate inline" in line]
+    assert generators and all("*(" in line for line in generators)
+
+
+def test_images_as_texts_hold_what_cells_store(spark):
+    data = '{"database":"shop","table":"t","type":"insert","data":{"a":1e3,"b":"x","c":null,"d":{"y":1.50,"x":[1e40]},"e":true}}'
+    records = _records(spark, [data])
+
+    def texts(parsed):
+        return parsed.select(F.transform_values("data", lambda k, v: J.cell_text(v)).alias("data")).first().data
+
+    assert texts(E.parse_records(records, texts=True)) == texts(E.parse_records(records))
