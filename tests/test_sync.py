@@ -169,3 +169,17 @@ def test_merge_writes_only_changed_cells(spark):
         for r in table.where("batch = 1 AND NOT deleted").collect():
             key = (r.row_key, r.family, r.qualifier)
             assert r.row_key in deleted or stored.get(key) != r.value
+
+
+def test_cells_and_rejects_share_one_parse(spark):
+    feed = Feed(spark, data_folder("sf0.001"))
+    plan = SyncPlan(feed.records, seed_rules=feed.rule_rows, explain_all=True, config=feed.config)
+    kept = plan.outcomes.persist()
+    try:
+        for result in (plan.cells(), plan.deleted_rows(), plan.rejects()):
+            # Above what is kept, nothing is parsed.
+            above = result._jdf.queryExecution().withCachedData().toString()
+            assert "InMemoryRelation" in above and "parse_json" not in above.split("InMemoryRelation")[0]
+        assert rows_of(plan.cells()) == rows_of(feed.plan.cells())
+    finally:
+        kept.unpersist()
