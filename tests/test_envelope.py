@@ -139,3 +139,15 @@ def test_images_as_texts_hold_what_cells_store(spark):
         return parsed.select(F.transform_values("data", lambda k, v: J.cell_text(v)).alias("data")).first().data
 
     assert texts(E.parse_records(records, texts=True)) == texts(E.parse_records(records))
+
+
+def test_only_json_strings_name_a_table(spark):
+    # Texts that look like other kinds are strings all the same. All are made up for this test.
+    strings = ["", "true", "1", "-a", "{}", "[1]", "orders"]
+    others = ["true", "false", "1", "-2.50", "1e3", "9" * 40, '{"a":1}', "[1]", "null"]
+    sent = [json.dumps(text) for text in strings] + others
+    rows = [("t", 0, i, f'{{"table": {value}, "data": {{"id": 1}}}}') for i, value in enumerate(sent)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+    for texts in (False, True):
+        got = E.parse_records(records, texts=texts).orderBy("offset").collect()
+        assert [r.table_name for r in got] == strings + [None] * len(others)
