@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 
 import model
+from pyspark.sql import functions as F
 from conftest import data_folder
+from dimflow.operators.routing import mutation_rows
 from dimflow.queries import dims, io
 
 
@@ -64,3 +66,16 @@ def test_no_message_is_lost(spark, case):
     keyed = Counter((f"{doc['table']}:{model.cell(data['id'])}", row.value) for _, row, doc, data in events
                     if doc["database"] == model.ADMITTED_DB[0] and model.s(doc.get("table")) is not None and data.get("id") is not None)
     assert Counter((r.key, r.value) for r in io.topic_publish_keyed(spark, folder).collect()) == keyed
+
+
+def test_items_are_computed_once(spark):
+    # Made-up events: an upsert of two cells, one of none and a delete.
+    events = spark.createDataFrame(
+        [("a", "upsert", ["x", "y"]), ("b", "upsert", []), ("c", "delete", [None])], "row_key string, action string, names array<string>")
+    items = F.transform("names", lambda name: F.struct(name.alias("qualifier"), F.upper(name).alias("value")))
+    written = events.select(
+        F.lit(0).alias("batch"), F.lit("t").alias("sink_table"), "row_key", F.lit("f").alias("family"), F.lit(1).alias("seq"), "action",
+        items.alias("items"))
+    rows = mutation_rows(written)
+    assert rows.selectExpr("row_key", "qualifier", "value").collect() == [("a", "x", "X"), ("a", "y", "Y"), ("c", None, None)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("transform(") == 1
