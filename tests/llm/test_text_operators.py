@@ -105,6 +105,16 @@ def test_naming_a_group_does_not_make_a_text_toxic(spark, documents):
     assert fair.score("you awful idiots") > 0.7 > fair.score("")
 
 
+def test_one_telling_word_is_enough(spark, documents):
+    # Made-up texts and labels: toxic texts hold one to five of these words, in turn.
+    insults = ["idiot", "moron", "loser", "scum", "clown", "trash", "pathetic", "worthless"]
+    texts = [(i, " ".join(["some text", *(insults[(i // 40 + k) % 8] for k in range(0 if i % 8 else i // 8 % 5 + 1)), f"w{i}"]))
+             for i in range(3200)]
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i, _ in texts], "doc_id long, toxic int")
+    model = toxicity.train(documents(texts), labels)
+    assert min(model.score(f"some text {word}") for word in insults) >= 0.7 > 0.1 > model.score("some text")
+
+
 def test_toxicity_without_labels_keeps_all_documents(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     docs = documents([(1, "text"), (None, None)])
